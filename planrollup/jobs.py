@@ -11,12 +11,25 @@ perform it and return a DataFrame over what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planrollup.config import REPORT_AS_OF, REPORT_YEAR
-from planrollup.operators import kpis
-from planrollup.plans import monthly, weekly
+from planrollup.operators import coverage, graph, joins, kpis, quality, rankings, sketches, trends, versions
+from planrollup.operators.prepare import (
+    filter_year,
+    monthly_scope,
+    normalize_decimal_comma,
+    normalize_digits_only,
+)
+from planrollup.plans import monthly, rebuild, weekly
+from planrollup.schema import MEASURES, TEXT_MEASURES
+from planrollup.sources import ingest
+from planrollup.sources.publish import publish_report
+from planrollup.session import checkpoint_root
+from planrollup.streaming import jobs as streams
 from planrollup.sources.tables import (
     load_catalog,
     load_catalog_full,
@@ -76,8 +89,6 @@ def load_catalog_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def filter_report_year(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
     """Plan lines of the report year by the stored year column, repeats kept."""
-    from planrollup.operators.prepare import filter_year
-
     return filter_year(sales_plan(spark, tables), year).select(
         "line_id", "sku", "date_text", "year", "month"
     )
@@ -90,18 +101,12 @@ def filter_report_months(spark: SparkSession, tables: str, year: int = REPORT_YE
 
 def clean_decimal_comma(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
     """Comma readings of the eleven text measures of every monthly-report line."""
-    from planrollup.operators.prepare import monthly_scope, normalize_decimal_comma
-    from planrollup.schema import TEXT_MEASURES
-
     lines = monthly_scope(sales_plan(spark, tables), year).select("line_id", *TEXT_MEASURES)
     return normalize_decimal_comma(lines, TEXT_MEASURES)
 
 
 def clean_digits_only(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
     """Digit readings of all seventeen measures of every weekly-report line."""
-    from planrollup.operators.prepare import filter_year, normalize_digits_only
-    from planrollup.schema import MEASURES
-
     lines = filter_year(sales_plan(spark, tables), year).select("line_id", *MEASURES)
     return normalize_digits_only(lines, MEASURES)
 
@@ -168,9 +173,6 @@ def monthly_run_rate(
 
 def attach_category(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each (sku, stored month) group paired with every exactly matching catalogue row."""
-    from planrollup.operators import joins
-    from planrollup.operators.prepare import monthly_scope
-
     groups = monthly_scope(sales_plan(spark, tables), year).select("sku", "month").distinct()
     return joins.attach_category(groups, catalog(spark, tables)).select("sku", "month", "category")
 
@@ -294,8 +296,6 @@ def attach_month_plan(
     spark: SparkSession, tables: str, year: int = REPORT_YEAR, as_of: dt.date = REPORT_AS_OF
 ) -> DataFrame:
     """Each (week, sku) group with the whole plan of its owning month."""
-    from pyspark.sql import functions as F
-
     joined = weekly.weekly_with_month_plan(sales_plan(spark, tables), year, as_of)
     return joined.select(
         "week",
@@ -367,3 +367,247 @@ def average_check_week(
         "sales",
         "avg_check",
     )
+
+
+# Data quality -----------------------------------------------------------------------------
+
+
+def validate_sales_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """Plan lines the reports cannot read or that contradict themselves, with the first rule broken."""
+    return quality.validate_sales_plan(sales_plan(spark, tables))
+
+
+def duplicate_plan_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Line keys (sku, barcode, day) that occur more than once."""
+    return quality.duplicate_plan_lines(sales_plan(spark, tables))
+
+
+def catalog_key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalogue codes listed more than once, with the categories they carry."""
+    return quality.catalog_key_conflicts(catalog(spark, tables))
+
+
+def catalog_latest_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Each catalogue code resolved to its most recently updated row."""
+    return quality.catalog_latest_category(catalog_full(spark, tables))
+
+
+def unmatched_plan_skus(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Plan codes without an exact catalogue row, and whether a folded spelling would match."""
+    return quality.unmatched_plan_skus(sales_plan(spark, tables), catalog(spark, tables), year)
+
+
+def edit_audit_by_editor(spark: SparkSession, tables: str) -> DataFrame:
+    """Manual edits per planner and month: count, cleared cells, orphans, distinct fields."""
+    return quality.edit_audit_by_editor(plan_edits(spark, tables), sales_plan(spark, tables))
+
+
+# Versions, imports and edits ----------------------------------------------------------------
+
+
+def _tag(tables: str) -> str:
+    """A short stable tag naming the tables written for one source folder."""
+    return hashlib.sha1(tables.rstrip("/").encode()).hexdigest()[:10]
+
+
+def current_plan_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the current plan table (latest version of every line key) and list its keys."""
+    target = f"plan_current.sales_plan_{_tag(tables)}"
+    publish_report(versions.current_plan_lines(sales_plan(spark, tables)), target)
+    return spark.table(target).select("sku", "barcode", "date_text", "line_id", "loaded_at", "versions")
+
+
+def apply_plan_edits(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge the newest manual cell edits into the current plan table; returns the applied cells.
+
+    Edits to lines missing from the current plan are skipped, never inserted.
+    """
+    checkpoint_root(spark)
+    current = versions.current_plan_lines(sales_plan(spark, tables)).checkpoint(eager=True)
+    applied = versions.apply_plan_edits(plan_edits(spark, tables), current).checkpoint(eager=True)
+    target = f"plan_current.sales_plan_edited_{_tag(tables)}"
+    publish_report(versions.merge_edits_into_plan(current, applied), target)
+    return applied
+
+
+def plan_version_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """How corrected plan lines changed between their first and last import."""
+    return versions.plan_version_changes(sales_plan(spark, tables))
+
+
+def load_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per import: lines delivered, repeats, late lines and the range of plan days."""
+    return versions.load_summary(plan_loads(spark, tables), sales_plan(spark, tables))
+
+
+def ingest_sales_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """Read the plan files with the declared schema; write clean and quarantine tables."""
+    tag = _tag(tables)
+    return ingest.ingest_sales_plan(
+        spark,
+        table_path(tables, "sales_plan"),
+        f"plan_ingest.sales_plan_clean_{tag}",
+        f"plan_ingest.sales_plan_quarantine_{tag}",
+    )
+
+
+def incremental_plan_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Append each import's lines once, in import order, resuming after a stop."""
+    tag = _tag(tables)
+    return ingest.incremental_plan_ingest(
+        spark,
+        sales_plan(spark, tables),
+        plan_loads(spark, tables),
+        f"plan_ingest.sales_plan_lines_{tag}",
+        f"plan_ingest.sales_plan_progress_{tag}",
+    )
+
+
+# Calendar, trends, rankings, sketches --------------------------------------------------------
+
+
+def plan_coverage_gaps(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Days without plan lines inside each article's planned span, per month."""
+    return coverage.plan_coverage_gaps(sales_plan(spark, tables), year)
+
+
+def stock_out_days(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Plan days with zero total stock per article and calendar month."""
+    return coverage.stock_out_days(sales_plan(spark, tables), year)
+
+
+def cash_receipts_calendar(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Planned bank receipts on each month-end day."""
+    return coverage.cash_receipts_calendar(sales_plan(spark, tables), year)
+
+
+def daily_inventory_value(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Planned money in goods and units in stock per plan day."""
+    return coverage.daily_inventory_value(sales_plan(spark, tables), year)
+
+
+def year_end_week_collision(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Articles whose week 1 mixes late-December and early-January days."""
+    return coverage.year_end_week_collision(sales_plan(spark, tables), year)
+
+
+def week_month_splits(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Week-article groups spanning two calendar months."""
+    return coverage.week_month_splits(sales_plan(spark, tables), year)
+
+
+def ytd_margin_running(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Daily forecast margin per article with its running year-to-date total."""
+    return trends.ytd_margin_running(sales_plan(spark, tables), year)
+
+
+def rolling_7day_revenue(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Actual revenue per article over the seven days ending on each plan day."""
+    return trends.rolling_7day_revenue(sales_plan(spark, tables), year)
+
+
+def month_over_month_revenue(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Actual revenue per article and month next to the previous month's."""
+    return trends.month_over_month_revenue(sales_plan(spark, tables), year)
+
+
+def abc_margin_classes(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """ABC classes of articles by cumulative share of positive forecast margin."""
+    return rankings.abc_margin_classes(sales_plan(spark, tables), year)
+
+
+def top_skus_by_margin(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The ten articles with the highest forecast margin in each category."""
+    return rankings.top_skus_by_margin(sales_plan(spark, tables), catalog(spark, tables), year)
+
+
+def approx_distinct_skus(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Estimated distinct articles per stored month."""
+    return sketches.approx_distinct_skus(sales_plan(spark, tables), year)
+
+
+def approx_revenue_quantiles(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Estimated median and 90th percentile of line revenue per stored month."""
+    return sketches.approx_revenue_quantiles(sales_plan(spark, tables), year)
+
+
+def heavy_hitter_skus(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Articles holding more than one percent of the year's plan lines."""
+    return sketches.heavy_hitter_skus(sales_plan(spark, tables), year)
+
+
+def sku_alias_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Article-code spellings grouped by shared barcodes, through chains of any length."""
+    return graph.sku_alias_groups(sales_plan(spark, tables), plan_edits(spark, tables))
+
+
+# Report-level jobs -----------------------------------------------------------------------------
+
+
+def report_rebuild(
+    spark: SparkSession, tables: str, year: int = REPORT_YEAR, as_of: dt.date = REPORT_AS_OF
+) -> DataFrame:
+    """Rebuild and publish both reports; one manifest row per published table."""
+    return rebuild.report_rebuild(
+        spark, sales_plan(spark, tables), catalog(spark, tables), year=year, as_of=as_of
+    )
+
+
+def report_history_backfill(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The monthly report as published on every day of the year."""
+    return rebuild.report_history_backfill(sales_plan(spark, tables), catalog(spark, tables), year=year)
+
+
+def category_monthly_rollup(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Monthly figures rolled up to catalogue category, with planned ad share."""
+    return rebuild.category_monthly_rollup(sales_plan(spark, tables), catalog(spark, tables), year)
+
+
+def weekly_monthly_reconciliation(
+    spark: SparkSession, tables: str, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Weekly revenue plan against the month totals per article; fails on a mismatch."""
+    return rebuild.weekly_monthly_reconciliation(sales_plan(spark, tables), year)
+
+
+# Streams -------------------------------------------------------------------------------------------
+
+
+def _stream(spark, tables, name, file_glob, build):
+    schema, keys = streams.STREAMS[name]
+    tag = _tag(tables)
+    table = f"plan_streams.{name}_{tag}"
+    checkpoint = f"{checkpoint_root(spark)}/streams/{name}_{tag}"
+    source = streams.read_landing(spark, tables, schema, file_glob)
+    streams.run_to_completion(build(source), table, keys, checkpoint)
+    return spark.table(table)
+
+
+def stream_monthly_totals(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Per-article monthly plan totals kept current while plan imports stream in."""
+    return _stream(
+        spark, tables, "monthly_totals", "sales_plan*.parquet",
+        lambda s: streams.monthly_totals_updates(s, year),
+    )
+
+
+def stream_daily_plan_totals(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Plan and actual revenue per plan day kept current while plan imports stream in."""
+    return _stream(
+        spark, tables, "daily_plan_totals", "sales_plan*.parquet",
+        lambda s: streams.daily_plan_totals_updates(s, year),
+    )
+
+
+def stream_latest_cell_values(spark: SparkSession, tables: str) -> DataFrame:
+    """The newest edited value of every plan cell, from the streamed edit log."""
+    return _stream(
+        spark, tables, "latest_cell_values", "plan_edits*.parquet", streams.latest_cell_values_updates
+    )
+
+
+def stream_edit_counts_hourly(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct manual edits per planner and UTC hour, from the streamed edit log."""
+    return _stream(
+        spark, tables, "edit_counts_hourly", "plan_edits*.parquet", streams.edit_counts_hourly_updates
+    )

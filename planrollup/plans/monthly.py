@@ -99,19 +99,20 @@ def monthly_aggs() -> list[Agg]:
     ]
 
 
-def monthly_figures(plan: DataFrame, year: int, as_of: dt.date) -> DataFrame:
-    """Aggregated measures per (sku, stored month), as doubles, before any ratio."""
-    factor = RunRateFactor.through_yesterday(as_of)
-    totals = aggregate(monthly_inputs(plan, year, as_of), KEYS, monthly_aggs())
+def finish_monthly(totals: DataFrame, factor, keys: list[str] = KEYS) -> DataFrame:
+    """Turn exact monthly totals into the report's double measures.
+
+    ``factor`` maps a plan total to its run-rate; the extra ``keys`` (such as a
+    reporting date) are carried through.
+    """
     d = as_double
     return totals.select(
-        "sku",
-        "month",
+        *keys,
         d("margin_plan").alias("margin_plan"),
         d("margin_forecast").alias("margin_forecast"),
-        factor.apply(F.col("margin_plan")).alias("runrate"),
+        factor(F.col("margin_plan")).alias("runrate"),
         d("revenue_plan").alias("revenue_plan"),
-        factor.apply(F.col("revenue_plan")).alias("runrate_2"),
+        factor(F.col("revenue_plan")).alias("runrate_2"),
         finish_forecast_revenue(F.col("revenue_forecast")).alias("revenue_forecast"),
         d("revenue_fact").alias("revenue_fact"),
         d("sales").alias("sales"),
@@ -129,11 +130,23 @@ def monthly_figures(plan: DataFrame, year: int, as_of: dt.date) -> DataFrame:
     )
 
 
+def monthly_figures(plan: DataFrame, year: int, as_of: dt.date) -> DataFrame:
+    """Aggregated measures per (sku, stored month), as doubles, before any ratio."""
+    factor = RunRateFactor.through_yesterday(as_of)
+    totals = aggregate(monthly_inputs(plan, year, as_of), KEYS, monthly_aggs())
+    return finish_monthly(totals, factor.apply)
+
+
+def monthly_report_columns(figures: DataFrame, year: int) -> DataFrame:
+    """KPIs over monthly figures that already carry ``category``, in report order."""
+    enriched = add_month_end(figures, year)
+    return kpis.monthly_kpis(enriched).withColumn("sebes_2", F.lit(None).cast("double"))
+
+
 def monthly_summary(plan: DataFrame, catalog: DataFrame, *, year: int, as_of: dt.date) -> DataFrame:
     """The 44-column monthly report, sorted by sku then month, NULLs last."""
-    figures = monthly_figures(plan, year, as_of)
-    enriched = add_month_end(attach_category(figures, catalog), year)
-    report = kpis.monthly_kpis(enriched).withColumn("sebes_2", F.lit(None).cast("double"))
+    figures = attach_category(monthly_figures(plan, year, as_of), catalog)
+    report = monthly_report_columns(figures, year)
     return report.select(*MONTHLY_SUMMARY_COLUMNS).orderBy(
         F.asc_nulls_last("sku"), F.asc_nulls_last("month")
     )

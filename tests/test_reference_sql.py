@@ -6,6 +6,7 @@ import pytest
 
 from planrollup import jobs
 from planrollup.plans import monthly_sql as msql
+from planrollup.plans import other_sql as osql
 from planrollup.plans import weekly_sql as wsql
 from tests.compare import assert_same_rows, duck
 
@@ -50,6 +51,41 @@ CASES = {
     "month_plan_totals": (jobs.month_plan_totals, wsql.MONTH_PLAN_TOTALS_SQL),
     "plan_calendar": (jobs.plan_calendar, wsql.PLAN_CALENDAR_SQL),
     "clean_digits_only": (jobs.clean_digits_only, wsql.CLEAN_DIGITS_ONLY_SQL),
+    "category_monthly_rollup": (jobs.category_monthly_rollup, osql.CATEGORY_MONTHLY_ROLLUP_SQL),
+    "weekly_monthly_reconciliation": (
+        jobs.weekly_monthly_reconciliation,
+        osql.WEEKLY_MONTHLY_RECONCILIATION_SQL,
+    ),
+    "validate_sales_plan": (jobs.validate_sales_plan, osql.VALIDATE_SALES_PLAN_SQL),
+    "ingest_sales_plan": (jobs.ingest_sales_plan, osql.INGEST_SALES_PLAN_SQL),
+    "incremental_plan_ingest": (jobs.incremental_plan_ingest, osql.INCREMENTAL_PLAN_INGEST_SQL),
+    "current_plan_snapshot": (jobs.current_plan_snapshot, osql.CURRENT_PLAN_SNAPSHOT_SQL),
+    "apply_plan_edits": (jobs.apply_plan_edits, osql.APPLY_PLAN_EDITS_SQL),
+    "plan_version_changes": (jobs.plan_version_changes, osql.PLAN_VERSION_CHANGES_SQL),
+    "load_summary": (jobs.load_summary, osql.LOAD_SUMMARY_SQL),
+    "duplicate_plan_lines": (jobs.duplicate_plan_lines, osql.DUPLICATE_PLAN_LINES_SQL),
+    "catalog_key_conflicts": (jobs.catalog_key_conflicts, osql.CATALOG_KEY_CONFLICTS_SQL),
+    "catalog_latest_category": (jobs.catalog_latest_category, osql.CATALOG_LATEST_CATEGORY_SQL),
+    "unmatched_plan_skus": (jobs.unmatched_plan_skus, osql.UNMATCHED_PLAN_SKUS_SQL),
+    "edit_audit_by_editor": (jobs.edit_audit_by_editor, osql.EDIT_AUDIT_BY_EDITOR_SQL),
+    "plan_coverage_gaps": (jobs.plan_coverage_gaps, osql.PLAN_COVERAGE_GAPS_SQL),
+    "stock_out_days": (jobs.stock_out_days, osql.STOCK_OUT_DAYS_SQL),
+    "cash_receipts_calendar": (jobs.cash_receipts_calendar, osql.CASH_RECEIPTS_CALENDAR_SQL),
+    "daily_inventory_value": (jobs.daily_inventory_value, osql.DAILY_INVENTORY_VALUE_SQL),
+    "year_end_week_collision": (jobs.year_end_week_collision, osql.YEAR_END_WEEK_COLLISION_SQL),
+    "week_month_splits": (jobs.week_month_splits, osql.WEEK_MONTH_SPLITS_SQL),
+    "ytd_margin_running": (jobs.ytd_margin_running, osql.YTD_MARGIN_RUNNING_SQL),
+    "rolling_7day_revenue": (jobs.rolling_7day_revenue, osql.ROLLING_7DAY_REVENUE_SQL),
+    "month_over_month_revenue": (jobs.month_over_month_revenue, osql.MONTH_OVER_MONTH_REVENUE_SQL),
+    "abc_margin_classes": (jobs.abc_margin_classes, osql.ABC_MARGIN_CLASSES_SQL),
+    "top_skus_by_margin": (jobs.top_skus_by_margin, osql.TOP_SKUS_BY_MARGIN_SQL),
+    "heavy_hitter_skus": (jobs.heavy_hitter_skus, osql.HEAVY_HITTER_SKUS_SQL),
+    "stream_monthly_totals": (jobs.stream_monthly_totals, osql.STREAM_MONTHLY_TOTALS_SQL),
+    "stream_daily_plan_totals": (jobs.stream_daily_plan_totals, osql.STREAM_DAILY_PLAN_TOTALS_SQL),
+    "stream_latest_cell_values": (jobs.stream_latest_cell_values, osql.STREAM_LATEST_CELL_VALUES_SQL),
+    "stream_edit_counts_hourly": (jobs.stream_edit_counts_hourly, osql.STREAM_EDIT_COUNTS_HOURLY_SQL),
+    "report_rebuild": (jobs.report_rebuild, osql.REPORT_REBUILD_SQL),
+    "sku_alias_groups": (jobs.sku_alias_groups, osql.SKU_ALIAS_GROUPS_SQL),
 }
 
 SCALES = ("sf0.01", "odd")
