@@ -36,24 +36,23 @@ def _col(c: Column | str) -> Column:
 
 
 def _to_measure(cleaned: Column, original: Column, label: str) -> Column:
-    """Cast cleaned text to ``MEASURE_TYPE``; empty or NULL gives 0, junk fails."""
-    text = F.nullif(cleaned, F.lit(""))
-    parsed = text.try_cast(MEASURE_TYPE)
-    return (
-        F.when(text.isNull(), F.lit(0).cast(MEASURE_TYPE))
-        .when(
-            parsed.isNull(),
-            F.raise_error(
-                F.concat(F.lit(f"unreadable number in {label}: '"), original, F.lit("'"))
-            ).cast(MEASURE_TYPE),
-        )
-        .otherwise(parsed)
+    """Cast cleaned text to ``MEASURE_TYPE``; empty text gives 0, junk fails.
+
+    The cleaned text is referenced once, so each cell runs its regular
+    expressions once; the error branch of the ``coalesce`` runs only for junk.
+    """
+    text = F.regexp_replace(cleaned, "^$", "0")
+    return F.coalesce(
+        text.try_cast(MEASURE_TYPE),
+        F.raise_error(
+            F.concat(F.lit(f"unreadable number in {label}: '"), original, F.lit("'"))
+        ).cast(MEASURE_TYPE),
     )
 
 
 def comma_reading(c: Column | str, label: str | None = None) -> Column:
     """Read text with a decimal comma: ``'1 234,50 ₽'`` -> 1234.5, ``'-300'`` -> 300."""
-    src = _col(c).cast("string")
+    src = F.coalesce(_col(c).cast("string"), F.lit(""))
     cleaned = F.regexp_replace(
         F.regexp_replace(F.translate(src, ",", "."), _NOT_DIGIT_OR_DOT, ""),
         _TRAILING_DOTS,
@@ -64,7 +63,7 @@ def comma_reading(c: Column | str, label: str | None = None) -> Column:
 
 def digit_reading(c: Column | str, label: str | None = None) -> Column:
     """Keep only digits and dots of text: ``'1 234,50 ₽'`` -> 123450, ``'12.5'`` -> 12.5."""
-    src = _col(c).cast("string")
+    src = F.coalesce(_col(c).cast("string"), F.lit(""))
     cleaned = F.regexp_replace(src, _NOT_DIGIT_OR_DOT, "")
     return _to_measure(cleaned, src, label or (c if isinstance(c, str) else "value"))
 
