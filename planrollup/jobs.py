@@ -17,7 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planrollup.config import REPORT_AS_OF, REPORT_YEAR
-from planrollup.operators import coverage, graph, joins, kpis, quality, rankings, sketches, trends, versions
+from planrollup.operators import (
+    anomalies,
+    clusters,
+    coverage,
+    forecast,
+    graph,
+    joins,
+    kpis,
+    quality,
+    rankings,
+    sketches,
+    trends,
+    versions,
+)
 from planrollup.operators.prepare import (
     filter_year,
     monthly_scope,
@@ -611,3 +624,29 @@ def stream_edit_counts_hourly(spark: SparkSession, tables: str) -> DataFrame:
     return _stream(
         spark, tables, "edit_counts_hourly", "plan_edits*.parquet", streams.edit_counts_hourly_updates
     )
+
+
+# Forecasts, clusters and anomalies ---------------------------------------------------
+
+
+def units_forecast(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Daily units per article for November and December, learnt from January to October."""
+    return forecast.units_forecast(
+        sales_plan(spark, tables),
+        year,
+        train_from=dt.date(year, 1, 1),
+        train_to=dt.date(year, 10, 31),
+        horizon_from=dt.date(year, 11, 1),
+        horizon_to=dt.date(year, 12, 31),
+    )
+
+
+def sku_demand_clusters(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Articles clustered by the monthly shape of their units and forecast margin."""
+    latest = quality.catalog_latest_category(catalog_full(spark, tables))
+    return clusters.sku_demand_clusters(sales_plan(spark, tables), latest, year)
+
+
+def anomaly_days(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Article-days whose plan or actual totals stray far from the article's usual day."""
+    return anomalies.anomaly_days(sales_plan(spark, tables), year)
