@@ -587,13 +587,13 @@ def weekly_monthly_reconciliation(
 
 
 def _stream(spark, tables, name, file_glob, build):
-    schema, keys = streams.STREAMS[name]
+    schema, keys, partition_by = streams.STREAMS[name]
     tag = _tag(tables)
     table = f"plan_streams.{name}_{tag}"
     checkpoint = f"{checkpoint_root(spark)}/streams/{name}_{tag}"
-    source = streams.read_landing(spark, tables, schema, file_glob)
-    streams.run_to_completion(build(source), table, keys, checkpoint)
-    return spark.table(table)
+    updates = build(streams.read_landing(spark, tables, schema, file_glob))
+    streams.run_to_completion(updates, table, keys, checkpoint, partition_by)
+    return spark.table(table).select(*updates.columns)
 
 
 def stream_monthly_totals(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -40,46 +40,80 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def upsert_into(table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+def upsert_into(
+    table: str, keys: list[str], partition_by: str | None = None
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink that replaces the rows of ``table`` whose ``keys`` changed.
 
     Keys compare NULL-safely.  The changed rows are checkpointed to the shared
-    folder first, so the stateful plan runs once per batch, and the merged
-    table is checkpointed before it replaces the old one, since it is
-    computed from it.
+    folder first, so the stateful plan runs once per batch.  With
+    ``partition_by`` (a key column) the table is partitioned by it and a batch
+    rewrites only the partitions it touches, by dynamic partition overwrite;
+    without it the table, meant to stay small, is rewritten whole.  The merged
+    rows are checkpointed before they replace the old ones, since they are
+    computed from them.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checkpoint_root(spark)
         changed = batch.checkpoint(eager=True)
-        if spark.catalog.tableExists(table):
-            current = spark.table(table)
-            probe = changed.select(*[F.col(k).alias(f"_c_{k}") for k in keys])
-            on = [current[k].eqNullSafe(probe[f"_c_{k}"]) for k in keys]
-            kept = current.join(probe, on, "left_anti")
-            merged = kept.unionByName(changed).checkpoint(eager=True)
-        else:
-            merged = changed
         if "." in table:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.', 1)[0]}`")
-        merged.write.mode("overwrite").format("parquet").saveAsTable(table)
+        if not spark.catalog.tableExists(table):
+            writer = changed.write.mode("overwrite").format("parquet")
+            if partition_by:
+                writer = writer.partitionBy(partition_by)
+            writer.saveAsTable(table)
+            return
+        current = spark.table(table)
+        if partition_by:
+            # one value per touched partition: a handful of months or days per batch
+            touched = [r[0] for r in changed.select(partition_by).distinct().collect()]
+            current = current.where(F.col(partition_by).isin(touched))
+        probe = changed.select(*[F.col(k).alias(f"_c_{k}") for k in keys])
+        on = [current[k].eqNullSafe(probe[f"_c_{k}"]) for k in keys]
+        kept = current.join(probe, on, "left_anti")
+        merged = kept.unionByName(changed).checkpoint(eager=True)
+        if partition_by:
+            _overwrite_partitions(merged.select(*spark.table(table).columns), table)
+        else:
+            merged.write.mode("overwrite").format("parquet").saveAsTable(table)
+        spark.catalog.refreshTable(table)
 
     return write
 
 
+def _overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Insert ``df`` into ``table``, replacing only the partitions ``df`` has rows for."""
+    conf = df.sparkSession.conf
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    previous = conf.get(setting)
+    conf.set(setting, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(setting, previous)
+
+
 def run_to_completion(
-    updates: DataFrame, table: str, keys: list[str], checkpoint: str
+    updates: DataFrame,
+    table: str,
+    keys: list[str],
+    checkpoint: str,
+    partition_by: str | None = None,
 ) -> StreamingQuery:
     """Process everything available now, upserting each batch, then stop."""
     query = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(upsert_into(table, keys))
+        .foreachBatch(upsert_into(table, keys, partition_by))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    # the sink wrote through the query's own session; drop this session's stale file listing
+    updates.sparkSession.catalog.refreshTable(table)
     return query
 
 
@@ -139,9 +173,11 @@ def edit_counts_hourly_updates(edits: DataFrame) -> DataFrame:
     )
 
 
+#: Per stream: input schema, result keys, and the key column partitioning a result
+#: that grows with the articles (None for results of one row per day or hour).
 STREAMS = {
-    "monthly_totals": (SALES_PLAN_SCHEMA, ["sku", "month"]),
-    "daily_plan_totals": (SALES_PLAN_SCHEMA, ["date"]),
-    "latest_cell_values": (PLAN_EDITS_SCHEMA, ["sku", "barcode", "date_text", "field"]),
-    "edit_counts_hourly": (PLAN_EDITS_SCHEMA, ["editor", "window_start"]),
+    "monthly_totals": (SALES_PLAN_SCHEMA, ["sku", "month"], "month"),
+    "daily_plan_totals": (SALES_PLAN_SCHEMA, ["date"], None),
+    "latest_cell_values": (PLAN_EDITS_SCHEMA, ["sku", "barcode", "date_text", "field"], "date_text"),
+    "edit_counts_hourly": (PLAN_EDITS_SCHEMA, ["editor", "window_start"], None),
 }
