@@ -41,7 +41,7 @@ def _to_measure(cleaned: Column, original: Column, label: str) -> Column:
     The cleaned text is referenced once, so each cell runs its regular
     expressions once; the error branch of the ``coalesce`` runs only for junk.
     """
-    text = F.regexp_replace(cleaned, "^$", "0")
+    text = F.coalesce(F.nullif(cleaned, F.lit("")), F.lit("0"))
     return F.coalesce(
         text.try_cast(MEASURE_TYPE),
         F.raise_error(
@@ -73,8 +73,10 @@ def digit_reading_numeric(c: Column | str) -> Column:
     return F.coalesce(F.abs(_col(c)).cast(MEASURE_TYPE), F.lit(0).cast(MEASURE_TYPE))
 
 
-def _separator_count(text: Column, pattern: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+#: Text that one of the readings cannot turn into a number, as one pattern:
+#: two separators with a digit after the second (comma reading), two dots, or
+#: dots without any digit (digit reading).
+_UNREADABLE = r"(?s)[,.].*[,.].*[0-9]|\..*\.|^[^0-9]*\.[^0-9]*$"
 
 
 def unreadable_text(c: Column | str) -> Column:
@@ -83,12 +85,8 @@ def unreadable_text(c: Column | str) -> Column:
     After deleting all but digits, commas and dots: two or more separators left
     once trailing ones are dropped breaks the comma reading; once commas are
     deleted too, two or more dots, or nothing but dots, breaks the digit reading.
-    NULL, empty and letters-only text is readable.
+    A separator survives the trimming exactly when a digit follows it, so both
+    tests reduce to one pattern over the text as stored.  NULL, empty and
+    letters-only text is readable.
     """
-    src = _col(c).cast("string")
-    kept = F.regexp_replace(src, r"[^0-9,.]", "")
-    trimmed = F.regexp_replace(kept, r"[,.]+$", "")
-    no_commas = F.regexp_replace(kept, ",", "")
-    comma_broken = _separator_count(trimmed, r"[,.]") >= 2
-    digit_broken = (_separator_count(no_commas, r"\.") >= 2) | no_commas.rlike(r"^\.+$")
-    return F.coalesce(comma_broken | digit_broken, F.lit(False))
+    return F.coalesce(_col(c).cast("string").rlike(_UNREADABLE), F.lit(False))
