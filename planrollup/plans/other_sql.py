@@ -295,3 +295,23 @@ nodes AS (SELECT DISTINCT sku FROM codes WHERE sku IS NOT NULL),
 reach(s, t) AS (SELECT sku, sku FROM nodes UNION SELECT r.s, e.t FROM reach r JOIN edges e ON e.s = r.t),
 g AS (SELECT s AS sku, min(t) AS group_sku FROM reach GROUP BY s)
 SELECT sku, group_sku, count(*) OVER (PARTITION BY group_sku) AS group_size FROM g"""
+
+_ANOMALY_MEASURES = ("revenue_plan", "margin_plan", "orders_fact", "revenue_fact", "sales_units")
+
+ANOMALY_DAYS_SQL = f"""
+WITH lines AS (SELECT sku, {plan_date_or_null('date_text')} AS dt, {', '.join(_ANOMALY_MEASURES)}
+               FROM sales_plan WHERE year = {Y} AND sku IS NOT NULL),
+d AS (SELECT sku, dt, {', '.join(f'CAST(sum(COALESCE({m}, 0)) AS DOUBLE) AS {m}' for m in _ANOMALY_MEASURES)}
+      FROM lines WHERE dt IS NOT NULL GROUP BY sku, dt),
+u AS (UNPIVOT d ON {', '.join(_ANOMALY_MEASURES)} INTO NAME measure VALUE value),
+m AS (SELECT sku, measure, median(value) AS med, count(*) AS n FROM u GROUP BY sku, measure),
+dev AS (SELECT u.*, m.med, m.n, abs(u.value - m.med) AS ad FROM u JOIN m USING (sku, measure)),
+s AS (SELECT sku, measure, median(ad) AS mad, avg(ad) AS mean_ad FROM dev GROUP BY sku, measure),
+z AS (SELECT dev.*, s.mad,
+             CASE WHEN s.mad > 0 THEN 0.6745 * (value - med) / s.mad
+                  WHEN s.mean_ad > 0 THEN (value - med) / (1.253314 * s.mean_ad)
+                  ELSE 0.0 END AS robust_z
+      FROM dev JOIN s USING (sku, measure))
+SELECT sku, dt AS date, measure, value, med AS typical_value, mad, robust_z,
+       CASE WHEN robust_z > 0 THEN 'high' ELSE 'low' END AS direction
+FROM z WHERE n >= 14 AND abs(robust_z) > 3.5"""

@@ -84,6 +84,7 @@ CASES = {
     "stream_daily_plan_totals": (jobs.stream_daily_plan_totals, osql.STREAM_DAILY_PLAN_TOTALS_SQL),
     "stream_latest_cell_values": (jobs.stream_latest_cell_values, osql.STREAM_LATEST_CELL_VALUES_SQL),
     "stream_edit_counts_hourly": (jobs.stream_edit_counts_hourly, osql.STREAM_EDIT_COUNTS_HOURLY_SQL),
+    "anomaly_days": (jobs.anomaly_days, osql.ANOMALY_DAYS_SQL),
     "report_rebuild": (jobs.report_rebuild, osql.REPORT_REBUILD_SQL),
     "sku_alias_groups": (jobs.sku_alias_groups, osql.SKU_ALIAS_GROUPS_SQL),
 }
