@@ -82,3 +82,11 @@ def test_not_worse_than_the_recent_mean_on_the_tables(spark, data_root, scale):
     model = forecast.wape(predicted, series).first()[0]
     naive = forecast.wape(forecast.recent_mean_forecast(plan, YEAR, *WINDOW), series).first()[0]
     assert model <= naive
+
+
+def test_odd_tables_give_one_row_per_series_key(spark, data_root):
+    plan = load_sales_plan(spark, table_path(f"{data_root}/odd", "sales_plan"))
+    predicted = forecast.units_forecast(plan, YEAR, *WINDOW)
+    horizon = forecast.daily_units(plan, YEAR).where(F.col("date").between(WINDOW[2], WINDOW[3]))
+    assert predicted.count() == horizon.count() == predicted.select("sku", "date").distinct().count()
+    assert predicted.where(F.col("predicted_units").isNull() | (F.col("predicted_units") < 0)).count() == 0
