@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from planrollup.functions.reuse import reuse_for_names
+
 #: Accepted shape of a plan day: one- or two-digit day and month, four-digit year.
 PLAN_DATE_SHAPE = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
 PLAN_DATE_PATTERN = "d.M.yyyy"
@@ -21,12 +23,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@reuse_for_names
 def plan_date_or_null(c: Column | str) -> Column:
     """The plan day as a date, or NULL when the text is NULL or not a real D.M.YYYY date."""
     text = _col(c)
     return F.when(text.rlike(PLAN_DATE_SHAPE), F.try_to_date(text, PLAN_DATE_PATTERN))
 
 
+@reuse_for_names
 def plan_date(c: Column | str) -> Column:
     """The plan day as a date; NULL stays NULL and any other unreadable text fails the job."""
     text = _col(c)
@@ -37,11 +41,13 @@ def plan_date(c: Column | str) -> Column:
     ).otherwise(parsed)
 
 
+@reuse_for_names
 def iso_week(d: Column | str) -> Column:
     """ISO-8601 week number, without the ISO year (29 Dec 2025 is week 1)."""
     return F.weekofyear(_col(d))
 
 
+@reuse_for_names
 def month_end(d: Column | str) -> Column:
     """Last day of the date's calendar month."""
     return F.last_day(_col(d))

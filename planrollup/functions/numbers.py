@@ -24,6 +24,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from planrollup.functions.reuse import reuse_for_names
+
 #: Exact type of one cleaned measure: twelve integer and six fractional digits.
 MEASURE_TYPE = DecimalType(18, 6)
 
@@ -50,6 +52,7 @@ def _to_measure(cleaned: Column, original: Column, label: str) -> Column:
     )
 
 
+@reuse_for_names
 def comma_reading(c: Column | str, label: str | None = None) -> Column:
     """Read text with a decimal comma: ``'1 234,50 ₽'`` -> 1234.5, ``'-300'`` -> 300."""
     src = F.coalesce(_col(c).cast("string"), F.lit(""))
@@ -61,6 +64,7 @@ def comma_reading(c: Column | str, label: str | None = None) -> Column:
     return _to_measure(cleaned, src, label or (c if isinstance(c, str) else "value"))
 
 
+@reuse_for_names
 def digit_reading(c: Column | str, label: str | None = None) -> Column:
     """Keep only digits and dots of text: ``'1 234,50 ₽'`` -> 123450, ``'12.5'`` -> 12.5."""
     src = F.coalesce(_col(c).cast("string"), F.lit(""))
@@ -68,6 +72,7 @@ def digit_reading(c: Column | str, label: str | None = None) -> Column:
     return _to_measure(cleaned, src, label or (c if isinstance(c, str) else "value"))
 
 
+@reuse_for_names
 def digit_reading_numeric(c: Column | str) -> Column:
     """Digit reading of a column that is already numeric: its absolute value, NULL as 0."""
     return F.coalesce(F.abs(_col(c)).cast(MEASURE_TYPE), F.lit(0).cast(MEASURE_TYPE))
@@ -79,6 +84,7 @@ def digit_reading_numeric(c: Column | str) -> Column:
 _UNREADABLE = r"(?s)[,.].*[,.].*[0-9]|\..*\.|^[^0-9]*\.[^0-9]*$"
 
 
+@reuse_for_names
 def unreadable_text(c: Column | str) -> Column:
     """True where either reading of the text would fail the job.
 

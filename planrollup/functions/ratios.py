@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from planrollup.functions.reuse import reuse_for_names
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@reuse_for_names
 def as_double(c: Column | str) -> Column:
     return _col(c).cast("double")
 
 
+@reuse_for_names
 def ratio(n: Column | str, d: Column | str) -> Column:
     num, den = as_double(n), as_double(d)
     return F.when(den > 0, num / den).otherwise(F.lit(0.0))

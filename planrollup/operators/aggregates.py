@@ -17,12 +17,14 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planrollup.functions.ratios import as_double, mean_of
+from planrollup.functions.reuse import reuse_for_names
 
 
 @dataclass(frozen=True)
@@ -41,10 +43,12 @@ class Agg:
         return fn(self.name).alias(self.name)
 
 
+@reuse_for_names
 def positive(c: str) -> Column:
     return F.when(F.col(c) > 0, F.col(c))
 
 
+@reuse_for_names
 def nonzero(c: str) -> Column:
     return F.when(F.col(c) != 0, F.col(c))
 
@@ -54,10 +58,12 @@ def mean_parts(name: str, values: Column) -> list[Agg]:
     return [Agg(f"{name}__total", F.sum(values)), Agg(f"{name}__n", F.count(values))]
 
 
+@reuse_for_names
 def finish_mean(name: str) -> Column:
     return mean_of(F.col(f"{name}__total"), F.col(f"{name}__n")).alias(name)
 
 
+@reuse_for_names
 def forecast_revenue_total(orders: str = "orders_fact", buyout: str = "buyout") -> Column:
     """Σ order value × buyout rate, multiplied row by row; divide by 100 after the sum."""
     return F.sum(F.col(orders) * F.col(buyout))
@@ -76,6 +82,7 @@ def weighted_cost_parts(stock: str, cost: str, name: str = "sebes") -> list[Agg]
     ]
 
 
+@reuse_for_names
 def finish_weighted_cost(name: str = "sebes") -> Column:
     """Stock-weighted unit cost; 0 when no row has stock."""
     stock = as_double(F.col(f"{name}__stock"))
@@ -109,10 +116,10 @@ class RunRateFactor:
         return as_double(c) * F.lit(self.numerator) / F.lit(self.denominator)
 
 
-def aggregate(df: DataFrame, keys: list[str], aggs: list[Agg]) -> DataFrame:
+def aggregate(df: DataFrame, keys: list[str], aggs: Sequence[Agg]) -> DataFrame:
     return df.groupBy(*keys).agg(*[a.first() for a in aggs])
 
 
-def rollup(df: DataFrame, keys: list[str], aggs: list[Agg]) -> DataFrame:
+def rollup(df: DataFrame, keys: list[str], aggs: Sequence[Agg]) -> DataFrame:
     """Merge partial aggregates of a finer grain up to ``keys``."""
     return df.groupBy(*keys).agg(*[a.merged() for a in aggs])

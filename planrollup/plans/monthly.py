@@ -15,6 +15,7 @@ every other month gets NULL balances.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,9 +78,11 @@ def monthly_inputs(plan: DataFrame, year: int, as_of: dt.date) -> DataFrame:
     )
 
 
-def monthly_aggs() -> list[Agg]:
+@functools.cache
+def monthly_aggs() -> tuple[Agg, ...]:
+    """The report's aggregates; built once, since each costs JVM round trips."""
     snap = F.col("on_snapshot")
-    return [
+    return (
         Agg("margin_plan", F.sum("margin_plan")),
         Agg("margin_forecast", F.sum("margin_forecast")),
         Agg("revenue_plan", F.sum("revenue_plan")),
@@ -96,7 +99,7 @@ def monthly_aggs() -> list[Agg]:
         Agg("money_in_goods_end_month", F.sum(F.when(snap, F.col("stock_value")))),
         Agg("ostatok_ff", F.sum(F.when(snap, F.col("stock_ff")))),
         Agg("ostatok_wb_v_puti", F.sum(F.when(snap, F.col("stock_mp")))),
-    ]
+    )
 
 
 def finish_monthly(totals: DataFrame, factor, keys: list[str] = KEYS) -> DataFrame:

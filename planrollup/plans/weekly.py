@@ -15,6 +15,7 @@ every measure loses its minus sign and decimal comma in the digit reading.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,9 +65,11 @@ WEEKLY_SUMS = {
 }
 
 
-def weekly_aggs() -> list[Agg]:
+@functools.cache
+def weekly_aggs() -> tuple[Agg, ...]:
+    """The report's aggregates; built once, since each costs JVM round trips."""
     last_day_of_month = F.col("date") == F.last_day(F.col("date"))
-    return [
+    return (
         *[Agg(name, F.sum(src)) for name, src in WEEKLY_SUMS.items()],
         Agg("revenue_forecast", F.sum(F.col("orders_fact") * F.col("buyout_pct"))),
         *mean_parts("ostatok_avg_days", nonzero("stock")),
@@ -76,7 +79,7 @@ def weekly_aggs() -> list[Agg]:
         *weighted_cost_parts("stock", "unit_cost"),
         Agg("prihod_rs_plan", F.sum(F.when(last_day_of_month, F.col("cash_in_plan")))),
         Agg("owning_month", F.min("month"), merge="min"),
-    ]
+    )
 
 
 def _weekly_figures(totals: DataFrame, as_of: dt.date) -> DataFrame:
