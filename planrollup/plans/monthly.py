@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planrollup.functions.dates import plan_date
@@ -42,15 +42,13 @@ from planrollup.schema import MONTHLY_SUMMARY_COLUMNS
 KEYS = ["sku", "month"]
 
 
-def monthly_inputs(plan: DataFrame, year: int, as_of: dt.date) -> DataFrame:
-    """Lines of the monthly report with each measure read once.
+def read_measures(scoped: DataFrame, *extra: Column, balances_when: str) -> DataFrame:
+    """Report lines with each measure read once, keeping ``extra`` columns.
 
-    Balances at the fulfilment centre and the marketplace are read only on the
-    snapshot day, and the unit cost only where there is stock, exactly the
-    cells the report consults.
+    The fulfilment and marketplace balances are read only where the boolean
+    column ``balances_when`` (one of ``extra``) holds, and the unit cost only
+    where there is stock: exactly the cells the report consults.
     """
-    snapshot_day = as_of - dt.timedelta(days=1)
-    scoped = monthly_scope(plan, year)
     read = scoped.select(
         "sku",
         "month",
@@ -65,19 +63,32 @@ def monthly_inputs(plan: DataFrame, year: int, as_of: dt.date) -> DataFrame:
         comma_reading("ads_fact").alias("ads_fact"),
         comma_reading("stock").alias("stock"),
         comma_reading("stock_value").alias("stock_value"),
-        F.coalesce(plan_date("date_text") == F.lit(snapshot_day), F.lit(False)).alias("on_snapshot"),
+        *extra,
         "stock_ff",
         "stock_mp",
         "unit_cost",
     )
     return read.select(
         *[c for c in read.columns if c not in ("stock_ff", "stock_mp", "unit_cost")],
-        F.when(F.col("on_snapshot"), comma_reading("stock_ff")).alias("stock_ff"),
-        F.when(F.col("on_snapshot"), comma_reading("stock_mp")).alias("stock_mp"),
+        F.when(F.col(balances_when), comma_reading("stock_ff")).alias("stock_ff"),
+        F.when(F.col(balances_when), comma_reading("stock_mp")).alias("stock_mp"),
         F.when(F.col("stock") > 0, comma_reading("unit_cost")).alias("unit_cost"),
     )
 
 
+def monthly_inputs(plan: DataFrame, year: int, as_of: dt.date) -> DataFrame:
+    """Lines of the monthly report with each measure read once.
+
+    Balances at the fulfilment centre and the marketplace are read only on the
+    snapshot day, the day before ``as_of``.
+    """
+    snapshot_day = as_of - dt.timedelta(days=1)
+    on_snapshot = F.coalesce(plan_date("date_text") == F.lit(snapshot_day), F.lit(False))
+    return read_measures(
+        monthly_scope(plan, year), on_snapshot.alias("on_snapshot"), balances_when="on_snapshot"
+    )
+
+
 @functools.cache
 def monthly_aggs() -> tuple[Agg, ...]:
     """The report's aggregates; built once, since each costs JVM round trips."""
