@@ -18,6 +18,7 @@ from planrollup.llm.lengths import context_limits, length_histogram, token_lengt
 from planrollup.llm.packing import pack_pieces, token_pieces
 from planrollup.llm.page_text import main_texts
 from planrollup.llm.quality import train_quality, with_quality
+from planrollup.llm.repeats import remove_repeats
 from planrollup.llm.url_rules import Rule, judge_urls
 
 #: Hosts and paths that the crawl takes or leaves.
@@ -49,6 +50,12 @@ def packed(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces)
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and the digest of what is left."""
+    rest = remove_repeats(table(spark, tables, "documents"))
+    return rest.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def exact_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and which of them stays."""
     return copy_groups(table(spark, tables, "documents"))
