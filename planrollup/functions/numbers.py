@@ -96,3 +96,12 @@ def unreadable_text(c: Column | str) -> Column:
     letters-only text is readable.
     """
     return F.coalesce(_col(c).cast("string").rlike(_UNREADABLE), F.lit(False))
+
+
+def signed_number(c: Column | str) -> Column:
+    """The number in typed text, with decimal comma and leading minus; NULL where there is none.
+
+    Every other sign, unit and space is ignored: ``'-1 234,50 ₽'`` -> -1234.5.
+    """
+    kept = F.regexp_replace(F.translate(_col(c), ",−", ".-"), r"[^0-9.\-]", "")
+    return F.regexp_replace(kept, _TRAILING_DOTS, "").try_cast(MEASURE_TYPE)

@@ -386,8 +386,13 @@ def average_check_week(
 
 
 def validate_sales_plan(spark: SparkSession, tables: str) -> DataFrame:
-    """Plan lines the reports cannot read or that contradict themselves, with the first rule broken."""
-    return quality.validate_sales_plan(sales_plan(spark, tables))
+    """Plan lines the reports cannot read or that contradict themselves, with the first rule broken.
+
+    The failing lines are written to a quarantine table, replaced on every run.
+    """
+    target = f"plan_quality.failing_lines_{_tag(tables)}"
+    publish_report(quality.validate_sales_plan(sales_plan(spark, tables)), target)
+    return spark.table(target)
 
 
 def duplicate_plan_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -431,15 +436,18 @@ def current_plan_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def apply_plan_edits(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge the newest manual cell edits into the current plan table; returns the applied cells.
+    """Merge the newest manual cell edits into the current plan table, in place; returns the applied cells.
 
-    Edits to lines missing from the current plan are skipped, never inserted.
+    The table is the one current_plan_snapshot writes; it is written first where
+    it is missing.  Edits to lines missing from it are skipped, never inserted.
     """
+    target = f"plan_current.sales_plan_{_tag(tables)}"
     checkpoint_root(spark)
-    current = versions.current_plan_lines(sales_plan(spark, tables)).checkpoint(eager=True)
+    if not spark.catalog.tableExists(target):
+        current_plan_snapshot(spark, tables)
+    current = spark.table(target)
     applied = versions.apply_plan_edits(plan_edits(spark, tables), current).checkpoint(eager=True)
-    target = f"plan_current.sales_plan_edited_{_tag(tables)}"
-    publish_report(versions.merge_edits_into_plan(current, applied), target)
+    publish_report(versions.merge_edits_into_plan(current, applied).checkpoint(eager=True), target)
     return applied
 
 
@@ -591,7 +599,7 @@ def _stream(spark, tables, name, file_glob, build):
     tag = _tag(tables)
     table = f"plan_streams.{name}_{tag}"
     checkpoint = f"{checkpoint_root(spark)}/streams/{name}_{tag}"
-    updates = build(streams.read_landing(spark, tables, schema, file_glob))
+    updates = build(streams.read_landing(spark, f"{tables}/{file_glob}", schema))
     streams.run_to_completion(updates, table, keys, checkpoint, partition_by)
     return spark.table(table).select(*updates.columns)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planrollup.functions.dates import plan_date_or_null, utc_date
+from planrollup.functions.numbers import signed_number
 from planrollup.schema import LINE_KEY, MEASURES, NUMERIC_MEASURES, SALES_PLAN_SCHEMA
 
 
@@ -104,9 +105,10 @@ def apply_plan_edits(edits: DataFrame, current: DataFrame) -> DataFrame:
 def merge_edits_into_plan(current_lines: DataFrame, applied: DataFrame) -> DataFrame:
     """The current plan lines with the applied cell edits written into them.
 
-    Text measures take the edited text as typed; numeric measures take the
-    edited text cast to their type (text that is not a plain number gives NULL,
-    and a cleared cell is NULL).
+    Text measures take the edited text as typed.  Numeric measures take the
+    number in the edited text, read with a decimal comma and its sign
+    (``'-1 234,5 ₽'`` is -1234.5); text without a readable number leaves the old
+    value.  A cleared cell is NULL.
     """
     pivoted = applied.groupBy(*[F.col(c).alias(f"_e_{c}") for c in LINE_KEY]).pivot(
         "field", list(MEASURES)
@@ -118,7 +120,10 @@ def merge_edits_into_plan(current_lines: DataFrame, applied: DataFrame) -> DataF
     for c in current_lines.columns:
         if c in MEASURES:
             edited = pivoted[c]
-            new = edited["value"].try_cast(types[c]) if c in NUMERIC_MEASURES else edited["value"]
+            new = edited["value"]
+            if c in NUMERIC_MEASURES:
+                number = signed_number(new).try_cast(types[c])
+                new = F.when(new.isNotNull(), F.coalesce(number, current_lines[c]))
             out.append(F.when(edited.isNotNull(), new).otherwise(current_lines[c]).alias(c))
         else:
             out.append(current_lines[c])

@@ -8,23 +8,21 @@ rule they break, and writes the clean lines with their parsed day and week.
 in import order.  Every import owns one ``load_id`` partition of the target,
 written with dynamic partition overwrite, and is recorded in a progress table
 only after its partition is written.  A run that stops anywhere is resumed by
-running it again: unrecorded imports are rewritten whole, recorded ones are
-skipped, so nothing is lost and nothing is applied twice.
+running it again: imports that are unrecorded, or hold another number of lines
+than recorded, are rewritten whole, the others are skipped, so nothing is lost
+and nothing is applied twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planrollup.functions.dates import iso_week, plan_date_or_null
 from planrollup.operators.quality import first_broken_rule
 from planrollup.schema import SALES_PLAN_SCHEMA
-
-#: Imports appended per commit of the progress table.
-IMPORTS_PER_COMMIT = 8
+from planrollup.session import checkpoint_root
+from planrollup.sources.publish import open_table, overwrite_partitions, publish_report
 
 
 class SchemaMismatch(ValueError):
@@ -56,11 +54,6 @@ def split_clean_and_quarantine(plan: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean.select(*ordered), quarantine
 
 
-def _ensure_database(spark: SparkSession, table: str) -> None:
-    if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.', 1)[0]}`")
-
-
 def ingest_sales_plan(
     spark: SparkSession, path: str, clean_table: str, quarantine_table: str
 ) -> DataFrame:
@@ -71,21 +64,16 @@ def ingest_sales_plan(
     """
     clean, quarantine = split_clean_and_quarantine(read_declared(spark, path))
     for table, df in ((clean_table, clean), (quarantine_table, quarantine)):
-        _ensure_database(spark, table)
-        df.write.mode("overwrite").format("parquet").saveAsTable(table)
+        publish_report(df, table)
     return spark.table(clean_table)
 
 
-def _table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
-
-
-def pending_imports(spark: SparkSession, loads: DataFrame, progress_table: str) -> list[int]:
-    """Import ids not yet recorded as done, in import order (a short list of ids)."""
-    ids = loads.select("load_id").distinct()
-    if _table_exists(spark, progress_table):
-        ids = ids.join(spark.table(progress_table).select("load_id"), "load_id", "left_anti")
-    return [r.load_id for r in ids.orderBy("load_id").collect()]
+def pending_imports(loads: DataFrame, target: DataFrame, progress: DataFrame) -> DataFrame:
+    """Import ids that are not recorded as done, or whose lines in the target are not as many as recorded."""
+    held = target.groupBy("load_id").agg(F.count(F.lit(1)).alias("_held"))
+    recorded = progress.groupBy("load_id").agg(F.max_by("lines", "committed_at").alias("_lines"))
+    done = recorded.join(held, "load_id", "left").where(F.col("_lines") == F.coalesce("_held", F.lit(0)))
+    return loads.select("load_id").distinct().join(done, "load_id", "left_anti")
 
 
 def incremental_plan_ingest(
@@ -94,49 +82,25 @@ def incremental_plan_ingest(
     loads: DataFrame,
     target_table: str,
     progress_table: str,
-    imports_per_commit: int = IMPORTS_PER_COMMIT,
-    stop_after: int | None = None,
+    most_imports: int | None = None,
 ) -> DataFrame:
-    """Append every import not yet done to ``target_table``, in load_id order.
+    """Append every import not yet done to ``target_table``, in one pass over the plan.
 
-    ``stop_after`` ends the run after that many commits, as an operator would
-    stop a long backfill; running again resumes with the first import not done.
+    ``most_imports`` ends the run after the earliest so many, as an operator
+    would split a long backfill; running again takes the next ones.
     """
-    _ensure_database(spark, target_table)
-    _ensure_database(spark, progress_table)
-    if not _table_exists(spark, target_table):
-        spark.createDataFrame([], "line_id bigint, loaded_at timestamp, load_id bigint").write.format(
-            "parquet"
-        ).partitionBy("load_id").saveAsTable(target_table)
-    if not _table_exists(spark, progress_table):
-        spark.createDataFrame([], "load_id bigint, lines bigint, committed_at timestamp").write.format(
-            "parquet"
-        ).saveAsTable(progress_table)
-
-    todo = pending_imports(spark, loads, progress_table)
-    commits = 0
-    for start in range(0, len(todo), imports_per_commit):
-        if stop_after is not None and commits >= stop_after:
-            break
-        chunk = todo[start : start + imports_per_commit]
-        lines = (
-            plan.where(F.col("load_id").isin(chunk))
-            .dropDuplicates(["line_id"])
-            .select("line_id", "loaded_at", "load_id")
-        )
-        lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(
-            target_table
-        )
-        written = spark.table(target_table).where(F.col("load_id").isin(chunk)).groupBy("load_id").count()
-        done = (
-            spark.createDataFrame([(i,) for i in chunk], "load_id bigint")
-            .join(written, "load_id", "left")
-            .select(
-                "load_id",
-                F.coalesce("count", F.lit(0)).cast("bigint").alias("lines"),
-                F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("committed_at"),
-            )
-        )
-        done.write.mode("append").insertInto(progress_table)
-        commits += 1
+    target = open_table(spark, target_table, "line_id bigint, loaded_at timestamp, load_id bigint", "load_id")
+    progress = open_table(spark, progress_table, "load_id bigint, lines bigint, committed_at timestamp")
+    checkpoint_root(spark)
+    todo = pending_imports(loads, target, progress)
+    todo = todo.orderBy("load_id").limit(most_imports) if most_imports else todo
+    todo = todo.checkpoint(eager=True)
+    lines = plan.join(todo, "load_id", "left_semi").dropDuplicates(["load_id", "line_id"])
+    overwrite_partitions(lines.select("line_id", "loaded_at", "load_id").hint("rebalance", "load_id"), target_table)
+    spark.catalog.refreshTable(target_table)
+    written = spark.table(target_table).groupBy("load_id").count()
+    done = todo.join(written, "load_id", "left").select(
+        "load_id", F.coalesce("count", F.lit(0)).cast("bigint").alias("lines"), F.current_timestamp().alias("committed_at")
+    )
+    done.write.mode("append").insertInto(progress_table)
     return spark.table(target_table).select("line_id", "load_id", "loaded_at")

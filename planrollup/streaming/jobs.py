@@ -24,6 +24,7 @@ from planrollup.functions.dates import plan_date, utc_hour
 from planrollup.functions.ratios import as_double
 from planrollup.schema import PLAN_EDITS_SCHEMA, SALES_PLAN_SCHEMA
 from planrollup.session import checkpoint_root
+from planrollup.sources.publish import overwrite_partitions
 
 
 def read_landing(
@@ -76,7 +77,7 @@ def upsert_into(
         kept = current.join(probe, on, "left_anti")
         merged = kept.unionByName(changed).checkpoint(eager=True)
         if partition_by:
-            _overwrite_partitions(merged.select(*spark.table(table).columns), table)
+            overwrite_partitions(merged.select(*spark.table(table).columns), table)
         else:
             merged.write.mode("overwrite").format("parquet").saveAsTable(table)
         spark.catalog.refreshTable(table)
@@ -84,18 +85,6 @@ def upsert_into(
     return write
 
 
-def _overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Insert ``df`` into ``table``, replacing only the partitions ``df`` has rows for."""
-    conf = df.sparkSession.conf
-    setting = "spark.sql.sources.partitionOverwriteMode"
-    previous = conf.get(setting)
-    conf.set(setting, "dynamic")
-    try:
-        df.write.insertInto(table, overwrite=True)
-    finally:
-        conf.set(setting, previous)
-
-
 def run_to_completion(
     updates: DataFrame,
     table: str,
