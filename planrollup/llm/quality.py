@@ -29,6 +29,8 @@ FEATURES = 1 << 18
 SHAPES = 64
 #: Features seen in fewer rated documents get no weight.
 LEAST_DOCUMENTS = 4
+#: Features that a greater share of the rated documents has get none either; they tell no grades apart.
+MOST_SHARE = 0.3
 WORDS_KEPT = 800_000
 STEM_LETTERS = 4
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -95,7 +97,8 @@ def fit_ordinal(
         return OrdinalModel(np.zeros(FEATURES, np.float32), np.zeros(1))
     rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
     flat = np.concatenate(features)
-    common = np.bincount(flat, minlength=FEATURES)[flat] >= LEAST_DOCUMENTS
+    documents = np.bincount(flat, minlength=FEATURES)[flat]
+    common = (documents >= LEAST_DOCUMENTS) & (documents <= MOST_SHARE * len(grades))
     rows, (used, flat) = rows[common], np.unique(flat[common], return_inverse=True)
     share = np.bincount(grades, minlength=levels + 1) / len(grades)
     importance = 1 / np.sqrt(share[grades])

@@ -188,8 +188,8 @@ def _runs_to_compare(slab: Slab, shared: dict[int, np.ndarray], buckets: int) ->
     return out, np.array(cuts, dtype=CUT)
 
 
-def first_holders(runs: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
-    """For each run and each of its strings, the smallest document among all runs that hold the string."""
+def first_holders(runs: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each string of each run, in order, its run and the smallest document among all runs that hold it."""
     text = b"\0".join(runs) + b"\0"
     strings = np.array([len(r) - LENGTH + 1 for r in runs], dtype=np.int64)
     begins = np.cumsum([0, *(len(r) + 1 for r in runs[:-1])])
@@ -207,7 +207,7 @@ def first_holders(runs: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     least = np.minimum.reduceat(docs[owner[order]], np.flatnonzero(np.concatenate([[True], ~equal])))
     found = np.empty(len(order), dtype=np.int64)
     found[order] = least[group]
-    return np.split(found, firsts[1:])
+    return owner, found
 
 
 def _repeated_runs(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
@@ -219,44 +219,57 @@ def _repeated_runs(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
     texts: list[bytes] = []
     for header, packed in zip(headers, rows["bytes"]):
         data, ends = unpack.decompress(packed), np.cumsum(header["strings"].astype(np.int64) + LENGTH - 1)
-        texts.extend(data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))
+        texts.extend([data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())])
     order = np.argsort(every["mark"], kind="stable")
-    cuts: list[tuple[int, tuple]] = []
+    cuts, of = [], []
     distinct: dict[bytes, int] = {}
-    members: list[int] = []
-
-    def settle() -> None:
-        runs = list(distinct)
-        kinds = np.array([distinct[texts[i]] for i in members])
-        docs = every["doc"][members]
-        least = np.full(len(runs), LAST)
-        np.minimum.at(least, kinds, docs)
-        holders = first_holders(runs, least)
-        for member, kind, doc in zip(members, kinds.tolist(), docs.tolist()):
-            run = every[member]
-            if least[kind] < doc:
-                cuts.append((slab[member], (run["place"], run["at"], run["strings"])))
-                continue
-            gone = np.flatnonzero(np.diff(np.concatenate([[0], holders[kind] < doc, [0]])))
-            for start, end in zip(gone[::2].tolist(), gone[1::2].tolist()):
-                cuts.append((slab[member], (run["place"], run["at"] + start, end - start)))
-
-    size, last = 0, None
-    for i, mark in zip(order.tolist(), every["mark"][order].tolist()):
-        if mark != last and size > SORTED_AT_ONCE:
-            settle()
-            distinct, members, size = {}, [], 0
-        last = mark
-        if texts[i] not in distinct:
-            distinct[texts[i]] = len(distinct)
+    kinds: list[int] = []
+    size, first = 0, 0
+    marks = every["mark"][order]
+    for at, i in enumerate(order.tolist()):
+        if size > SORTED_AT_ONCE and marks[at] != marks[at - 1]:
+            members = order[first:at]
+            chosen, found = _cuts(every[members], np.array(kinds), list(distinct))
+            of.append(slab[members[chosen]])
+            cuts.append(found)
+            distinct, kinds, size, first = {}, [], 0, at
+        kind = distinct.setdefault(texts[i], len(distinct))
+        if kind == len(distinct) - 1:
             size += len(texts[i])
-        members.append(i)
-    if members:
-        settle()
-    of = np.array([s for s, _ in cuts], dtype=np.int64)
-    found = np.array([c for _, c in cuts], dtype=CUT)
+        kinds.append(kind)
+    members = order[first:]
+    chosen, found = _cuts(every[members], np.array(kinds), list(distinct))
+    of, cuts = np.concatenate([*of, slab[members[chosen]]]), np.concatenate([*cuts, found])
     for number in np.unique(of):
-        yield int(rows["slab"].iloc[number]), found[of == number]
+        yield int(rows["slab"].iloc[number]), cuts[of == number]
+
+
+def _cuts(members: np.ndarray, kinds: np.ndarray, runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Strings of the members (each the run of its kind) that a smaller document holds: member numbers and cuts."""
+    least = np.full(len(runs), LAST)
+    np.minimum.at(least, kinds, members["doc"])
+    owner, holder = first_holders(runs, least)
+    gone = holder < least[owner]
+    edge = np.concatenate([[True], owner[1:] != owner[:-1], [True]])
+    starts = np.flatnonzero(gone & (edge[:-1] | ~np.concatenate([[False], gone[:-1]])))
+    ends = np.flatnonzero(gone & (edge[1:] | ~np.concatenate([gone[1:], [False]])))
+    stretches = np.bincount(owner[starts], minlength=len(runs))
+    begin = np.cumsum(stretches) - stretches
+    offset = starts - np.searchsorted(owner, owner[starts])
+
+    later = members["doc"] > least[kinds]
+    whole = np.flatnonzero(later)
+    part = np.flatnonzero(~later & (stretches[kinds] > 0))
+    many = stretches[kinds[part]]
+    step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+    stretch = np.repeat(begin[kinds[part]], many) + step
+    part = np.repeat(part, many)
+    chosen = np.concatenate([whole, part])
+    cuts = np.empty(len(chosen), dtype=CUT)
+    cuts["place"] = members["place"][chosen]
+    cuts["at"] = members["at"][chosen] + np.concatenate([np.zeros(len(whole), np.int64), offset[stretch]])
+    cuts["strings"] = np.concatenate([members["strings"][whole], (ends - starts + 1)[stretch]])
+    return chosen, cuts
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
     """For each key how many keys are smaller."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ranked = keys[order]
     first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
     out = np.empty(len(keys), dtype=np.int64)
@@ -44,7 +44,7 @@ def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
     sample = np.concatenate([ones, twos])
     base = size + 4
     names = _ranks(pairs[sample] * (int(text.max()) + 1) + text[sample + 2]) + 1
-    if depth > 3 and len(np.unique(names)) < len(names):
+    if depth > 3 and np.bincount(names).max() > 1:
         chain = np.concatenate([names[: len(ones)], [1], names[len(ones) :] + 1])
         chain[: len(ones)] += 1
         deeper = suffix_ranks(chain, -(-depth // 3) + 1)
