@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,12 @@ CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile("[^\\S\x1c-\x1f]+")
 #: Punctuation that always starts a piece of its own after a letter or digit (an apostrophe may not).
 CLOSING = ".,;:!?%&$#*|)]}\""
+#: Ends the last token of every piece in the vocabulary.
+PIECE_END = "</w>"
+#: New words that reach the tokenizer as one text.
+WORDS_PER_LINE = 128
+#: Characters of texts whose words are split and learnt together.
+CHARACTERS_AT_ONCE = 1_000_000
 #: Its lower case depends on its place in the word for Python, never for the tokenizer.
 FINAL_SIGMA = "\u03a3"
 
@@ -39,9 +46,38 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_piece = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_piece[[i for token, i in vocabulary.items() if token.endswith(PIECE_END)]] = True
         self.known: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
+    def _ids_each(self, parts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return [np.array(ids.ids, dtype="<u4").tobytes() for ids in found]
+
+    def _ids_of(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each part with its ids.
+
+        A word of letters is one piece, so many of them are encoded as one line
+        and parted after each piece's last token.  A line with more pieces than
+        words, and parts with other characters, are encoded one by one.
+        """
+        letters = [part for part in parts if part.isalpha()]
+        single = [part for part in parts if not part.isalpha()]
+        lines = [letters[i : i + WORDS_PER_LINE] for i in range(0, len(letters), WORDS_PER_LINE)]
+        for line, found in zip(
+            lines, self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
+        ):
+            ids = np.array(found.ids, dtype="<u4")
+            ends = (4 * (np.flatnonzero(self.ends_piece[ids]) + 1)).tolist()
+            if len(ends) == len(line):
+                data = ids.tobytes()
+                yield from zip(line, [data[a:b] for a, b in zip([0, *ends], ends)])
+            else:
+                single.extend(line)
+        yield from zip(single, self._ids_each(single))
+
     def _learn(self, words: set[str]) -> None:
         """Remember new words, from the ids of their lower-case stem and closing punctuation."""
         parts = {}
@@ -51,27 +87,38 @@ class WordEncoder:
                 stem = word
             parts[word] = (stem if FINAL_SIGMA in stem else stem.lower(), word[len(stem) :])
         new = {part for pair in parts.values() for part in pair}.difference(self.stems)
-        new = list(new)
-        for part, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.stems[part] = np.array(ids.ids, dtype="<u4").tobytes()
+        self.stems.update(self._ids_of(list(new)))
         for word, (stem, closing) in parts.items():
             self.known[word] = self.stems[stem] + self.stems[closing]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; a null or blank text has none."""
-        if not text:
-            return b""
-        words = WHITE_SPACE.split(text) if CONTROL_SEPARATORS.search(text) else text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            missing = set(words).difference(self.known)
-            if len(self.known) + len(missing) > WORDS_KEPT:
-                self.known.clear()
-                self.stems.clear()
-                missing = set(words)
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; texts of up to CHARACTERS_AT_ONCE together have their new words learnt at once."""
+        waiting: list[list[str]] = []
+        size = 0
+        for text in texts:
+            text = text or ""
+            if waiting and size + len(text) > CHARACTERS_AT_ONCE:
+                yield from self._joined(waiting)
+                waiting, size = [], 0
+            waiting.append(WHITE_SPACE.split(text) if CONTROL_SEPARATORS.search(text) else text.split())
+            size += len(text)
+        yield from self._joined(waiting)
+
+    def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
+        words = set().union(*texts)
+        missing = words.difference(self.known)
+        if len(self.known) + len(missing) > WORDS_KEPT:
+            self.known.clear()
+            self.stems.clear()
+            missing = words
+        if missing:
             self._learn(missing)
-            return b"".join(map(self.known.__getitem__, words))
+        for text in texts:
+            yield b"".join(map(self.known.__getitem__, text))
 
 
 @lru_cache(maxsize=1)

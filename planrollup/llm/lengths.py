@@ -30,7 +30,7 @@ def token_lengths(documents: DataFrame, text: str = "text", vocabulary: str | No
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(path)
         for batch in batches:
-            yield pd.DataFrame({"length": [len(encoder.encode(t)) // 4 for t in batch["text"]]})
+            yield pd.DataFrame({"length": [len(ids) // 4 for ids in encoder.encode_all(batch["text"])]})
 
     return documents.select(F.col(text).alias("text")).mapInPandas(encode, "length long")
 

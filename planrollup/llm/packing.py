@@ -56,9 +56,9 @@ def token_pieces(
         encoder = word_encoder(path)
         for batch in batches:
             for first in range(0, len(batch), 256):
-                rows = []
-                for doc, value in batch.iloc[first : first + 256].itertuples(index=False):
-                    ids = encoder.encode(value) + end
+                rows, part = [], batch.iloc[first : first + 256]
+                for doc, ids in zip(part["doc"], encoder.encode_all(part["text"])):
+                    ids += end
                     for piece, at in enumerate(range(0, len(ids), step)):
                         cut = ids[at : at + step]
                         rows.append((doc, piece, at // 4, len(cut) // 4, cut))
