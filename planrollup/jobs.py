@@ -456,6 +456,11 @@ def plan_version_changes(spark: SparkSession, tables: str) -> DataFrame:
     return versions.plan_version_changes(sales_plan(spark, tables))
 
 
+def plan_revision_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each article's monthly margin and revenue plan moved across imports."""
+    return versions.plan_revision_drift(sales_plan(spark, tables))
+
+
 def load_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per import: lines delivered, repeats, late lines and the range of plan days."""
     return versions.load_summary(plan_loads(spark, tables), sales_plan(spark, tables))
@@ -497,6 +502,11 @@ def stock_out_days(spark: SparkSession, tables: str, year: int = REPORT_YEAR) ->
     return coverage.stock_out_days(sales_plan(spark, tables), year)
 
 
+def stock_cover_alerts(spark: SparkSession, tables: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Articles whose stock covers fewer than 14 days of recent sales, with planned receipts."""
+    return coverage.stock_cover_alerts(sales_plan(spark, tables), as_of)
+
+
 def cash_receipts_calendar(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
     """Planned bank receipts on each month-end day."""
     return coverage.cash_receipts_calendar(sales_plan(spark, tables), year)

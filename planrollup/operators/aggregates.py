@@ -7,10 +7,8 @@ partial aggregate on each executor can be merged after the shuffle; a hot
 article holding a large share of the lines therefore never reaches one task as
 raw rows.
 
-The month-grain aggregates (A1, A4, A5, A7, A8) and the week-grain ones (A2,
-A4, A6, A7, A9, A10) are defined as ``(name, expression, merge)`` triples, so
-that the weekly report can aggregate once to (sku, week, month) and roll that
-small table up to both the week and the month grain.
+The aggregates are defined as ``(name, expression, merge)`` triples, so that a
+report can aggregate once to a fine grain and roll that small table up.
 """
 
 from __future__ import annotations

@@ -7,6 +7,8 @@ barcodes or repeated lines an article has.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +75,42 @@ def stock_out_days(plan: DataFrame, year: int) -> DataFrame:
     )
 
 
+def stock_cover_alerts(plan: DataFrame, as_of: dt.date, sales_span: int = 28, fewer_than: float = 14.0) -> DataFrame:
+    """Articles whose stock lasts fewer than ``fewer_than`` days at their recent pace of sales.
+
+    Stock is that of the day before ``as_of``; the pace is the units sold per
+    plan day over the ``sales_span`` days up to then.  Receipts are those planned
+    for the last day of the month of ``as_of``, NULL without lines on that day.
+    Articles without stock lines on the snapshot day or without sales are left out.
+    """
+    snapshot = as_of - dt.timedelta(days=1)
+    recent = F.col("date").between(as_of - dt.timedelta(days=sales_span), snapshot)
+    month_end = F.col("date") == F.last_day(F.lit(as_of))
+    stock = F.when(F.col("date") == snapshot, comma_reading("stock_ff") + comma_reading("stock_mp"))
+    daily = (
+        _dated(plan, as_of.year)
+        .where(recent | month_end)
+        .groupBy("sku", "date")
+        .agg(
+            F.sum(stock).alias("stock"),
+            F.sum(F.coalesce("sales_units", F.lit(0))).alias("units"),
+            F.sum(F.when(month_end, comma_reading("cash_in_plan"))).alias("receipts"),
+        )
+    )
+    articles = daily.groupBy("sku").agg(
+        F.sum("stock").cast("double").alias("stock"),
+        F.sum(F.when(recent, F.col("units"))).alias("units"),
+        F.count(F.when(recent, F.lit(1))).alias("sales_days"),
+        F.sum("receipts").cast("double").alias("planned_receipts"),
+    )
+    covered = articles.where("stock is not null and units > 0").withColumn(
+        "days_of_cover", F.col("stock") * F.col("sales_days") / F.col("units")
+    )
+    return covered.where(F.col("days_of_cover") < fewer_than).select(
+        "sku", "stock", "units", "sales_days", "days_of_cover", "planned_receipts"
+    )
+
+
 def cash_receipts_calendar(plan: DataFrame, year: int) -> DataFrame:
     """Planned bank receipts on each month-end day, over all articles."""
     dated = plan.where(F.col("year") == year).withColumn("date", plan_date("date_text"))

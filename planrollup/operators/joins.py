@@ -1,7 +1,6 @@
-"""The reports' two left joins, each done after aggregation.
+"""The catalogue join of the reports, done after aggregation.
 
-Both joins enrich already-aggregated groups, so neither side carries raw plan
-lines.  The catalogue is broadcast only after its size has been checked; a
+It enriches already-aggregated groups, so neither side carries raw plan lines.  The catalogue is broadcast only after its size has been checked; a
 catalogue beyond the bound is joined by shuffle, with AQE free to re-plan.
 """
 
@@ -34,19 +33,3 @@ def attach_category(groups: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     dim = broadcast_if_small(catalog.select("sku", "category").where(F.col("sku").isNotNull()))
     return groups.join(dim, on="sku", how="left")
-
-
-def attach_month_plan(weekly: DataFrame, month_plan: DataFrame) -> DataFrame:
-    """Left-join each (week, sku) group to the plan totals of its owning month.
-
-    The join key is (sku, owning month); NULL keys never match, so a NULL sku or
-    a week without dates gets NULL month totals.
-    """
-    plan = month_plan.select(
-        F.col("sku").alias("_plan_sku"),
-        F.col("month").alias("_plan_month"),
-        "margin_plan_month",
-        "revenue_plan_month",
-    )
-    on = (F.col("sku") == F.col("_plan_sku")) & (F.col("month") == F.col("_plan_month"))
-    return weekly.join(plan, on, "left").drop("_plan_sku", "_plan_month")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planrollup.operators.joins import broadcast_if_small
+from planrollup.session import checkpoint_root
 
 #: Salt buckets for the first round of a per-group top-N.
 TOP_N_BUCKETS = 32
@@ -38,9 +39,12 @@ def global_rank_and_running_sum(
     ``order`` must be a total order.  The data is range-partitioned on it, each
     partition is ranked by a window over that partition only, and per-partition
     counts and totals, one row per partition, give each partition its offset.
+    The partitioned rows are stored first: Spark draws the ranges from a sample,
+    so computing them twice could deal rows and offsets differently.
     """
+    checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    sorted_df = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_part").orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = sorted_df.withColumns(

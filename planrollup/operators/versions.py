@@ -65,6 +65,38 @@ def plan_version_changes(plan: DataFrame) -> DataFrame:
     )
 
 
+def plan_revision_drift(plan: DataFrame) -> DataFrame:
+    """Per article and calendar month: the plan as first and as last imported, and how far it moved.
+
+    A cell is an article's barcode and day, however the day is written.  Its
+    first and last version are the lines of its earliest and latest import;
+    where one import delivers several, the greatest ``line_id`` counts.  Lines
+    without an article or a real day are left out, NULL figures count as 0.
+    """
+    figures = ["margin_plan", "revenue_plan"]
+    values = F.struct(*[F.coalesce(F.col(c), F.lit(0)).cast("decimal(18,2)").alias(c) for c in figures])
+    cells = (
+        plan.withColumn("_date", plan_date_or_null("date_text"))
+        .where("sku is not null and _date is not null")
+        .groupBy("sku", "barcode", "_date")
+        .agg(
+            F.min_by(values, F.struct("loaded_at", -F.col("line_id"))).alias("first"),
+            F.max_by(values, F.struct("loaded_at", "line_id")).alias("last"),
+            (F.min("loaded_at") < F.max("loaded_at")).alias("_revised"),
+        )
+    )
+    months = cells.groupBy("sku", F.trunc("_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if("_revised").alias("revised_cells"),
+        *[F.sum(f"{v}.{c}").alias(f"{v}_{c}") for c in figures for v in ("first", "last")],
+    )
+    columns = []
+    for c in figures:
+        moved = (F.col(f"last_{c}") - F.col(f"first_{c}")).cast("decimal(28,2)")
+        columns += [f"first_{c}", f"last_{c}", moved.alias(c.replace("_plan", "_drift"))]
+    return months.select("sku", "month", "cells", "revised_cells", *columns)
+
+
 def latest_cell_edits(edits: DataFrame) -> DataFrame:
     """The newest edit of every plan cell (sku, barcode, day, field).
 

@@ -8,9 +8,9 @@ the alias-group query, for one, closes reachability with a recursive CTE.
 
 from __future__ import annotations
 
-from planrollup.config import REPORT_YEAR
+from planrollup.config import REPORT_AS_OF, REPORT_YEAR
 from planrollup.functions.text import CYRILLIC_LOOKALIKES, LATIN_LOOKALIKES
-from planrollup.plans.sql_parts import comma, dbl, digit, plan_date, plan_date_or_null, ratio
+from planrollup.plans.sql_parts import comma, date_lit, dbl, digit, plan_date, plan_date_or_null, ratio
 from planrollup.plans.weekly_sql import weekly_lines_cte
 from planrollup.schema import MEASURES, SALES_PLAN_SCHEMA, TEXT_MEASURES
 
@@ -102,6 +102,24 @@ FROM g JOIN f a ON {_key('a', 'g')} AND a.rf = 1
        JOIN f b ON {_key('b', 'g')} AND b.rl = 1
 WHERE g.loads >= 2"""
 
+PLAN_REVISION_DRIFT_SQL = f"""
+WITH k AS (SELECT *, {plan_date_or_null('date_text')} AS dt FROM sales_plan WHERE sku IS NOT NULL),
+v AS (SELECT sku, dt, loaded_at, COALESCE(margin_plan, 0) AS m, COALESCE(revenue_plan, 0) AS r,
+             row_number() OVER (PARTITION BY sku, barcode, dt ORDER BY loaded_at, line_id DESC) AS rf,
+             row_number() OVER (PARTITION BY sku, barcode, dt ORDER BY loaded_at DESC, line_id DESC) AS rl,
+             max(loaded_at) OVER (PARTITION BY sku, barcode, dt) AS latest
+      FROM k WHERE dt IS NOT NULL),
+s AS (SELECT sku, CAST(date_trunc('month', dt) AS DATE) AS month,
+             count(*) FILTER (WHERE rf = 1) AS cells,
+             count(*) FILTER (WHERE rf = 1 AND loaded_at < latest) AS revised_cells,
+             sum(CASE WHEN rf = 1 THEN m ELSE 0 END) AS fm, sum(CASE WHEN rl = 1 THEN m ELSE 0 END) AS lm,
+             sum(CASE WHEN rf = 1 THEN r ELSE 0 END) AS fr, sum(CASE WHEN rl = 1 THEN r ELSE 0 END) AS lr
+      FROM v GROUP BY ALL)
+SELECT sku, month, cells, revised_cells,
+       fm AS first_margin_plan, lm AS last_margin_plan, lm - fm AS margin_drift,
+       fr AS first_revenue_plan, lr AS last_revenue_plan, lr - fr AS revenue_drift
+FROM s"""
+
 LOAD_SUMMARY_SQL = f"""
 WITH p AS (SELECT load_id, line_id, {_D} AS d, CAST(timezone('UTC', loaded_at) AS DATE) AS ld FROM sales_plan),
 a AS (SELECT load_id, count(*) AS n, count(DISTINCT line_id) AS lines,
@@ -168,6 +186,19 @@ WITH d AS (SELECT sku, dt, sum({comma('stock')}) AS st FROM ({_DATED}) GROUP BY
 SELECT sku, month(dt) AS month, count(*) AS days, count(*) FILTER (WHERE st = 0) AS out_days
 FROM d GROUP BY sku, month(dt)"""
 
+STOCK_COVER_ALERTS_SQL = f"""
+WITH d AS (SELECT sku, {plan_date('date_text')} AS dt, stock_ff, stock_mp, sales_units, cash_in_plan
+           FROM sales_plan WHERE year = {Y} AND sku IS NOT NULL),
+s AS (SELECT sku, {dbl(f"sum({comma('stock_ff')} + {comma('stock_mp')})")} AS stock
+      FROM d WHERE dt = {date_lit(REPORT_AS_OF)} - 1 GROUP BY sku),
+u AS (SELECT sku, CAST(sum(COALESCE(sales_units, 0)) AS BIGINT) AS units, count(DISTINCT dt) AS sales_days
+      FROM d WHERE dt >= {date_lit(REPORT_AS_OF)} - 28 AND dt < {date_lit(REPORT_AS_OF)} GROUP BY sku),
+r AS (SELECT sku, {dbl(f"sum({comma('cash_in_plan')})")} AS planned_receipts
+      FROM d WHERE dt = last_day({date_lit(REPORT_AS_OF)}) GROUP BY sku)
+SELECT s.sku, stock, units, sales_days, stock * sales_days / units AS days_of_cover, planned_receipts
+FROM s JOIN u ON s.sku = u.sku LEFT JOIN r ON s.sku = r.sku
+WHERE units > 0 AND stock * sales_days / units < 14"""
+
 CASH_RECEIPTS_CALENDAR_SQL = f"""
 WITH d AS (SELECT {plan_date('date_text')} AS dt, cash_in_plan FROM sales_plan WHERE year = {Y})
 SELECT dt AS month_end, {dbl(f"sum({digit('cash_in_plan')})")} AS receipts, count(*) AS lines

@@ -2,9 +2,9 @@
 
 Plan: pruned scan with the stored-year filter pushed down -> one projection
 that parses the day and digit-reads all seventeen measures -> one aggregation
-to (sku, week, calendar month), partial before the shuffle -> that small table
-is rolled up twice, to (week, sku) and to (sku, month), sharing one exchange ->
-join on (sku, owning month) -> KPI projection -> global sort.
+to (sku, week, calendar month), partial before the shuffle -> a window over that
+small table adds the month's plan -> roll-up to (week, sku), which keeps the
+owning month's -> KPI projection -> global sort.
 
 Published semantics kept on purpose: weeks carry no ISO year (29-31 December
 join week 1), a week spanning two months is measured wholly against the lower
@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planrollup.functions.ratios import as_double
@@ -31,10 +31,8 @@ from planrollup.operators.aggregates import (
     finish_weighted_cost,
     mean_parts,
     nonzero,
-    rollup,
     weighted_cost_parts,
 )
-from planrollup.operators.joins import attach_month_plan
 from planrollup.operators.prepare import add_calendar, filter_year, normalize_digits_only
 from planrollup.schema import MEASURES, WEEKLY_SUMMARY_COLUMNS
 
@@ -82,7 +80,7 @@ def weekly_aggs() -> tuple[Agg, ...]:
     )
 
 
-def _weekly_figures(totals: DataFrame, as_of: dt.date) -> DataFrame:
+def _weekly_figures(totals: DataFrame, as_of: dt.date, *others: str) -> DataFrame:
     factor = RunRateFactor.through_today(as_of)
     owning, current = F.col("owning_month"), F.lit(as_of.month)
     runrate_2 = (
@@ -105,6 +103,7 @@ def _weekly_figures(totals: DataFrame, as_of: dt.date) -> DataFrame:
         finish_weighted_cost().alias("sebes_1"),
         runrate_2.alias("runrate_2"),
         d("prihod_rs_plan").alias("prihod_rs_plan"),
+        *others,
     )
 
 
@@ -124,20 +123,23 @@ def month_plan_totals(plan: DataFrame, year: int) -> DataFrame:
 
 
 def weekly_with_month_plan(plan: DataFrame, year: int, as_of: dt.date) -> DataFrame:
-    """Weekly measures joined to the owning month's whole plan, from one scan.
+    """Weekly measures with the owning month's whole plan, from one scan.
 
-    Lines are aggregated once to (sku, week, month); both the weekly figures and
-    the month plan totals are roll-ups of that table, so the plan reads the
-    source once and shuffles raw lines once.
+    Lines are aggregated once to (sku, week, month).  A window over that table,
+    a handful of rows per article and month, totals each month's plan, and the
+    roll-up to weeks keeps the total of the least month.  A week without dates
+    and lines without an article have no month plan.
     """
     aggs = weekly_aggs()
     fine = aggregate(weekly_inputs(plan, year), ["sku", "week", "month"], aggs)
-    weekly = _weekly_figures(rollup(fine, WEEK_KEYS, aggs), as_of)
-    month_plan = fine.groupBy("sku", "month").agg(
-        as_double(F.sum("margin_plan")).alias("margin_plan_month"),
-        as_double(F.sum("revenue_plan")).alias("revenue_plan_month"),
-    )
-    return attach_month_plan(weekly, month_plan)
+    whole_month = Window.partitionBy("sku", "month")
+    of_month = {
+        f"{c}_month": F.when(F.col("sku").isNotNull(), as_double(F.sum(c).over(whole_month)))
+        for c in ("margin_plan", "revenue_plan")
+    }
+    owned = [F.min_by(name, "month").alias(name) for name in of_month]
+    weeks = fine.withColumns(of_month).groupBy(*WEEK_KEYS).agg(*[a.merged() for a in aggs], *owned)
+    return _weekly_figures(weeks, as_of, *of_month)
 
 
 def weekly_summary(plan: DataFrame, *, year: int, as_of: dt.date) -> DataFrame:

@@ -62,6 +62,8 @@ CASES = {
     "current_plan_snapshot": (jobs.current_plan_snapshot, osql.CURRENT_PLAN_SNAPSHOT_SQL),
     "apply_plan_edits": (jobs.apply_plan_edits, osql.APPLY_PLAN_EDITS_SQL),
     "plan_version_changes": (jobs.plan_version_changes, osql.PLAN_VERSION_CHANGES_SQL),
+    "plan_revision_drift": (jobs.plan_revision_drift, osql.PLAN_REVISION_DRIFT_SQL),
+    "stock_cover_alerts": (jobs.stock_cover_alerts, osql.STOCK_COVER_ALERTS_SQL),
     "load_summary": (jobs.load_summary, osql.LOAD_SUMMARY_SQL),
     "duplicate_plan_lines": (jobs.duplicate_plan_lines, osql.DUPLICATE_PLAN_LINES_SQL),
     "catalog_key_conflicts": (jobs.catalog_key_conflicts, osql.CATALOG_KEY_CONFLICTS_SQL),
