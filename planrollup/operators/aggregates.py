@@ -116,8 +116,3 @@ class RunRateFactor:
 
 def aggregate(df: DataFrame, keys: list[str], aggs: Sequence[Agg]) -> DataFrame:
     return df.groupBy(*keys).agg(*[a.first() for a in aggs])
-
-
-def rollup(df: DataFrame, keys: list[str], aggs: Sequence[Agg]) -> DataFrame:
-    """Merge partial aggregates of a finer grain up to ``keys``."""
-    return df.groupBy(*keys).agg(*[a.merged() for a in aggs])

@@ -1,7 +1,8 @@
 """The catalogue join of the reports, done after aggregation.
 
-It enriches already-aggregated groups, so neither side carries raw plan lines.  The catalogue is broadcast only after its size has been checked; a
-catalogue beyond the bound is joined by shuffle, with AQE free to re-plan.
+It enriches already-aggregated groups, so neither side carries raw plan lines.
+The catalogue is broadcast only after its size has been checked; a catalogue
+beyond the bound is joined by shuffle, with AQE free to re-plan.
 """
 
 from __future__ import annotations

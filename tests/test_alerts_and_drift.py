@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from planrollup.operators import coverage, rankings, versions
+from planrollup.plans.rebuild import report_history_backfill
 from planrollup.plans.weekly import weekly_summary
 from planrollup.schema import SALES_PLAN_SCHEMA
 
@@ -66,8 +67,13 @@ def test_global_ranks_have_no_gaps_without_exchange_reuse(spark):
     assert (n, distinct, least, most) == (500_000, 500_000, 1, 500_000)
 
 
-def test_weekly_report_reads_the_plan_once(spark, scratch_dir):
+def test_reports_read_the_plan_once(spark, scratch_dir):
     folder = f"{scratch_dir}/plan"
     _plan(spark, [{"sku": "a", "date_text": "01.03.2025"}]).write.parquet(folder)
-    report = weekly_summary(spark.read.parquet(folder), year=2025, as_of=dt.date(2025, 6, 16))
-    assert report._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    plan = spark.read.parquet(folder)
+    catalog = spark.createDataFrame([("a", "toys")], "sku string, category string")
+    for report in (
+        weekly_summary(plan, year=2025, as_of=dt.date(2025, 6, 16)),
+        report_history_backfill(plan, catalog, year=2025),
+    ):
+        assert report._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
