@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planrollup.llm.encoding import vocabulary_path, word_encoder
+from planrollup.llm.storage import kept
 
 #: Lengths summed together before the running totals, so no task orders all distinct lengths.
 LENGTHS_PER_BLOCK = 4096
@@ -46,9 +47,10 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     Per ``context_limit``: ``documents`` of just that length, ``documents_whole``
     (at most that long) and their ``share_whole``, ``documents_cut`` (longer),
     ``tokens_kept`` when longer ones are cut at the limit, and ``tokens_lost``.
-    Between two listed limits the counts of the lower one hold.
+    Between two listed limits the counts of the lower one hold.  The histogram
+    is stored first, since it is used twice and costs an encoding of the corpus.
     """
-    rows = histogram.select(
+    rows = kept(histogram).select(
         "length",
         "documents",
         (F.col("length") * F.col("documents")).alias("tokens"),
