@@ -11,13 +11,14 @@ Windows that cannot reach the edit limit are skipped first: an item with at
 most k edits still shares a known number of seed-long substrings with the
 window (q-gram lemma), and those are looked up for all bytes at once.
 
-Case and the kind of white space do not count.  Items come as a bounded query
-set: blocks of ``ITEMS_PER_BLOCK`` items are sent to the documents one after the
-other, however many items there are.
+Case and the kind and amount of white space do not count, in any script.  Items
+come as a bounded query set: blocks of ``ITEMS_PER_BLOCK`` items are sent to the
+documents one after the other, however many items there are.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +40,6 @@ LEAST_KEYS = 2
 SEED_BITS = 22
 HINT = np.uint64(64 - SEED_BITS)
 BYTES_AT_ONCE = 4_000_000
-PLAIN = bytes(32 if chr(b) in " \t\n\x0b\x0c\r\0" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 LEAKS = T.ArrayType(
     T.StructType(
@@ -53,6 +53,23 @@ LEAKS = T.ArrayType(
 )
 
 
+def plain(text: str) -> bytes:
+    """UTF-8 bytes of the text without case, each run of white space (or zero characters) as one space, none at the ends."""
+    return " ".join(text.replace("\0", " ").casefold().split()).encode()
+
+
+def original_span(text: str, start: int, size: int) -> tuple[int, int]:
+    """First byte and number of bytes, in the UTF-8 text, of the characters behind a part of its plain form."""
+
+    def plain_bytes(characters: int) -> int:
+        return len(plain(text[:characters]))
+
+    lengths = range(len(text) + 1)
+    first = bisect_right(lengths, start, key=plain_bytes) - 1
+    last = bisect_left(lengths, start + size, key=plain_bytes)
+    return len(text[:first].encode()), len(text[first:last].encode())
+
+
 def edits_allowed(length: int) -> int:
     """Edits an item of so many bytes may have; few enough that one seed must stay whole."""
     return min(length // BYTES_PER_EDIT, (length - SEED) // SEED)
@@ -94,7 +111,7 @@ class ItemIndex:
     """Seeds and sampled walks of benchmark items, by class of similar length."""
 
     def __init__(self, ids: list[int], texts: list[str], seed: int = 11):
-        items = [(i, t.encode().translate(PLAIN).strip()) for i, t in zip(ids, texts) if t and i is not None]
+        items = [(i, plain(t)) for i, t in zip(ids, texts) if t and i is not None]
         items = sorted((x for x in items if len(x[1]) >= SEED), key=lambda x: (len(x[1]), x))
         self.ids, self.items = [i for i, _ in items], [t for _, t in items]
         self.seeds = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(seed_marks, self.items)]))
@@ -178,23 +195,23 @@ class ItemIndex:
         out: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
         if not self.items:
             return out
-        plain = [(t or "").encode().translate(PLAIN) for t in texts]
+        bodies = [plain(t or "") for t in texts]
         gap = b" " * SEED
         first = 0
-        while first < len(plain):
+        while first < len(bodies):
             last, size = first, 0
-            while last < len(plain) and (size == 0 or size + len(plain[last]) < BYTES_AT_ONCE):
-                size += len(plain[last]) + SEED
+            while last < len(bodies) and (size == 0 or size + len(bodies[last]) < BYTES_AT_ONCE):
+                size += len(bodies[last]) + SEED
                 last += 1
-            begins = np.cumsum([0, *(len(t) + SEED for t in plain[first:last])])
+            begins = np.cumsum([0, *(len(t) + SEED for t in bodies[first:last])])
             best: dict[tuple[int, int], tuple[int, int, int]] = {}
-            for item, window in sorted(self.candidates(gap.join(plain[first:last]))):
+            for item, window in sorted(self.candidates(gap.join(bodies[first:last]))):
                 doc = int(np.searchsorted(begins, window, side="right")) - 1
-                match = self.verify(item, plain[first + doc], window - int(begins[doc]), best.get((doc, item)))
+                match = self.verify(item, bodies[first + doc], window - int(begins[doc]), best.get((doc, item)))
                 if match:
                     best[doc, item] = match
             for (doc, item), (edits, start, size) in sorted(best.items()):
-                out[first + doc].append((self.ids[item], start, size, edits))
+                out[first + doc].append((self.ids[item], *original_span(texts[first + doc], start, size), edits))
             first = last
         return out
 

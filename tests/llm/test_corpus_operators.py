@@ -110,6 +110,15 @@ def test_leaks_are_found_with_few_edits_and_not_in_clean_text(spark):
     assert all(r["doc_id"] == r["item_id"] for r in found)
 
 
+def test_leaks_are_found_whatever_their_case_and_white_space():
+    item = "Où est passée l'épée émoussée du général égaré, demanda l'élève étonné à la fée du château enchanté ?"
+    index = leaks.ItemIndex([7], [item])
+    for copy in (item.upper(), item.replace(" ", "  "), item.replace(" ", "\n\t\u3000"), item.replace(" ", "\xa0")):
+        before = "  Été\n\n" + invented(8, 30) + " \n "
+        [[found]] = index.leaks([before + copy + "  " + invented(9, 30)])
+        assert found == (7, len(before.encode()), len(copy.encode()), 0)
+
+
 def test_grades_of_unseen_documents():
     words = quality.Words()
     texts = [invented(i, 80) + (" vileword" if i % 4 == 0 else " ||| ||| ||| " * 20 if i % 4 == 1 else "") for i in range(800)]
