@@ -1,7 +1,8 @@
 """Benchmark items found inside documents, exactly or with a few edits.
 
-Every item-sized window that starts a word is a candidate.  A CGK random walk
-reads the window: at each step it writes the current byte and moves on or stays
+Every item-sized window is a candidate that starts a word, or starts where a
+substring shared with an item places the item's beginning; the latter finds items
+in text without spaces between words.  A CGK random walk reads the window: at each step it writes the current byte and moves on or stays
 by a random bit that depends on the step and the byte.  Windows a few edits
 apart then agree on most steps, so edit distance becomes Hamming distance, and
 repeated samples of a few steps each (bit-sampling LSH) find the items that a
@@ -40,6 +41,7 @@ LEAST_KEYS = 2
 SEED_BITS = 22
 HINT = np.uint64(64 - SEED_BITS)
 BYTES_AT_ONCE = 4_000_000
+SEEDS_AT_ONCE = 10_000
 
 LEAKS = T.ArrayType(
     T.StructType(
@@ -114,9 +116,6 @@ class ItemIndex:
         items = [(i, plain(t)) for i, t in zip(ids, texts) if t and i is not None]
         items = sorted((x for x in items if len(x[1]) >= SEED), key=lambda x: (len(x[1]), x))
         self.ids, self.items = [i for i, _ in items], [t for _, t in items]
-        self.seeds = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(seed_marks, self.items)]))
-        self.hints = np.zeros(1 << SEED_BITS, dtype=bool)
-        self.hints[self.seeds >> HINT] = True
         random = np.random.default_rng(seed)
         #: Of each class: least and greatest length, and the seeds that a window must share.
         self.classes: list[tuple[int, int, int]] = []
@@ -130,6 +129,7 @@ class ItemIndex:
             least, _, fewest = self.classes[-1]
             self.classes[-1] = (least, size, min(fewest, need))
             members[-1].append(number)
+        self._index_seeds(np.repeat(np.arange(len(members)), [len(m) for m in members]))
         longest = self.classes[-1][0] if self.classes else 0
         self.moves = random.integers(0, 2, (WALKS, 2 * longest, 256), dtype=np.int64)
         self.steps = [random.integers(0, 2 * least, (WALKS, TABLES, SAMPLED_STEPS)) for least, _, _ in self.classes]
@@ -143,6 +143,22 @@ class ItemIndex:
             order = np.argsort(keys.ravel(), kind="stable")
             self.tables.append((keys.ravel()[order], owner[order]))
 
+    def _index_seeds(self, kinds: np.ndarray) -> None:
+        """The distinct seeds, and the classes of items and offsets in them at which each occurs."""
+        sizes = np.array([len(t) - SEED + 1 for t in self.items], dtype=np.int64)
+        marks = np.concatenate([np.zeros(0, np.uint64), *map(seed_marks, self.items)])
+        offsets = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)])
+        kinds = np.repeat(kinds, sizes)
+        order = np.lexsort((kinds, offsets, marks))
+        rows = np.stack([marks[order].view(np.int64), offsets[order], kinds[order]])
+        new = np.concatenate([[True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)])[: len(order)]
+        self.offsets, self.kinds = rows[1:, new]
+        self.seeds, firsts = np.unique(marks[order][new], return_index=True)
+        #: Seed i has the entries ``firsts[i] : firsts[i + 1]`` of ``offsets`` and ``kinds``.
+        self.firsts = np.append(firsts, len(self.offsets))
+        self.hints = np.zeros(1 << SEED_BITS, dtype=bool)
+        self.hints[self.seeds >> HINT] = True
+
     def keys(self, kind: int, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """One key for each window start, walk and table, as rows of windows."""
         steps, at_last = self.steps[kind], len(data) - 1
@@ -160,20 +176,37 @@ class ItemIndex:
             out[walk] += np.arange(1, TABLES + 1, dtype=np.uint64)[:, None] << np.uint64(50 + walk)
         return out.reshape(-1, len(starts)).T
 
+    def placed_starts(self, at: np.ndarray, seeds: np.ndarray) -> list[np.ndarray]:
+        """For each class, where the seeds found at some bytes place the beginning of an item."""
+        found: list[list[np.ndarray]] = [[] for _ in self.classes]
+        for first in range(0, len(at), SEEDS_AT_ONCE):
+            part = seeds[first : first + SEEDS_AT_ONCE]
+            low, many = self.firsts[part], self.firsts[part + 1] - self.firsts[part]
+            entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+            begin, kinds = np.repeat(at[first : first + SEEDS_AT_ONCE], many) - self.offsets[entry], self.kinds[entry]
+            for kind in np.unique(kinds):
+                found[kind].append(np.unique(begin[(kinds == kind) & (begin >= 0)]))
+        return [np.concatenate([np.zeros(0, np.int64), *x]) for x in found]
+
     def candidates(self, text: bytes) -> set[tuple[int, int]]:
         """``(item number, window start)`` pairs worth verifying; text is already plain."""
         marks = seed_marks(text)
         found = self.hints[marks >> HINT]
         hinted = np.flatnonzero(found)
         place = np.searchsorted(self.seeds, marks[hinted]) % len(self.seeds)
-        found[hinted] = self.seeds[place] == marks[hinted]
+        own = self.seeds[place] == marks[hinted]
+        found[hinted] = own
         if not found.any():
             return set()
         data = np.frombuffer(text, dtype=np.uint8)
         before = np.concatenate([[0], np.cumsum(found, dtype=np.int32)])
-        starts = np.flatnonzero(np.concatenate([[True], data[:-1] == 32]) & (data != 32))
+        words = np.concatenate([[True], data[:-1] == 32]) & (data != 32)
+        placed = self.placed_starts(hinted[own], place[own])
+        word_starts = np.flatnonzero(words)
         seen: dict[tuple[int, int], int] = {}
         for kind, (_, longest, need) in enumerate(self.classes):
+            others = np.unique(placed[kind])
+            starts = np.concatenate([word_starts, others[~words[others] & (data[others] != 32)]])
             reach = longest + edits_allowed(longest) - SEED + 1
             last = len(before) - 1
             shared = before[np.minimum(starts + reach, last)] - before[np.minimum(starts, last)]

@@ -119,6 +119,25 @@ def test_leaks_are_found_whatever_their_case_and_white_space():
         assert found == (7, len(before.encode()), len(copy.encode()), 0)
 
 
+def test_leaks_are_found_in_text_without_spaces():
+    source = random.Random(5)
+
+    def characters(many):
+        """Nonsense made up for the test."""
+        return "".join(chr(source.randint(0x4E00, 0x9FA5)) for _ in range(many))
+
+    items = [characters(40) for _ in range(20)]
+    index = leaks.ItemIndex(list(range(20)), items)
+    edited = [t[:15] + characters(1) + t[16:] for t in items]
+    for copies_of, edits in ((items, {0}), (edited, {1, 2, 3})):
+        found = index.leaks([characters(300) + t + characters(300) for t in copies_of])
+        assert [[x[0] for x in leaked] for leaked in found] == [[i] for i in range(20)]
+        assert {x[3] for leaked in found for x in leaked} <= edits
+    glued = "https://example.com/?q=" + invented(6, 30)
+    assert [x[0] for x in leaks.ItemIndex([3], [invented(6, 30)]).leaks([glued])[0]] == [3]
+    assert leaks.ItemIndex([], []).leaks(["ka"]) == [[]]
+
+
 def test_grades_of_unseen_documents():
     words = quality.Words()
     texts = [invented(i, 80) + (" vileword" if i % 4 == 0 else " ||| ||| ||| " * 20 if i % 4 == 1 else "") for i in range(800)]
