@@ -2,7 +2,7 @@
 
 Markup decides first: scripts, styles, menus, footers, sidebars, forms and
 elements named as adverts, notices or comments are left out, and where a page
-marks its article (or its main part), only that is kept.
+marks its main part or articles, only those are kept.
 
 A page without such marks is compared with the page of the same host whose URL
 path is nearest: both are aligned line by line by their longest common
@@ -45,18 +45,40 @@ SPACES = {"br", "td", "th", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that a following one of the same name closes.
 SELF_ENDING = {"p", "li", "dt", "dd", "tr", "td", "th"}
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_\"'-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|alert|popup|modal|sidebar|"
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+FURNITURE_WORD = (
+    r"(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|alert|popup|modal|sidebar|"
     r"nav|navbar|navigation|menu|breadcrumbs?|footer|masthead|comments?|disqus|respond|share|sharing|social|related|"
-    r"newsletter|subscribe|complementary|contentinfo)(?=$|[\s_\"'-])",
+    r"newsletter|subscribe|complementary|contentinfo)"
+)
+FURNITURE_NAME = re.compile(rf"(?:^|[\s_-]){FURNITURE_WORD}(?=$|[\s_-])", re.I)
+#: A whole name that says furniture and nothing else, such as ``share`` or ``related-posts``, but not ``related-work``.
+WHOLE_NAME = re.compile(
+    rf"{FURNITURE_WORD}(?:[_-]+(?:{FURNITURE_WORD}|area|articles|bar|block|box|buttons?|container|form|icons|items|links|list|"
+    r"posts|section|signup|slot|stories|thread|unit|widget|wrapper))*",
     re.I,
 )
 
 
-def blocks(html: str) -> list[tuple[int, str]]:
-    """``(mark, text)`` of each block outside the furniture; mark 2 inside an article, 1 inside a main part, else 0."""
-    found: list[tuple[int, str]] = []
+def is_furniture(name: str, attributes: str, in_text: bool) -> bool:
+    """Whether an element's class, role or id names it as furniture.
+
+    Ids of headings, and of sections inside the text, are made from their titles
+    and say nothing; inside the text other names count only as a whole.
+    """
+    for kind, value in NAMED.findall(attributes):
+        if kind.lower() == "id" and (name in HEADINGS or (in_text and name == "section")):
+            continue
+        value = value.strip("\"'")
+        if any(map(WHOLE_NAME.fullmatch, value.split())) if in_text else FURNITURE_NAME.search(value):
+            return True
+    return False
+
+
+def blocks(html: str) -> list[tuple[bool, str]]:
+    """``(marked, text)`` of each block outside the furniture: whether it lies in an article or a main part."""
+    found: list[tuple[bool, str]] = []
     pieces: list[str] = []
     inside = {"article": 0, "main": 0}
     skipped, depth, at = "", 0, 0
@@ -64,7 +86,7 @@ def blocks(html: str) -> list[tuple[int, str]]:
     def close() -> None:
         text = " ".join("".join(pieces).split())
         if text:
-            found.append((2 if inside["article"] else 1 if inside["main"] else 0, text))
+            found.append((bool(inside["article"] or inside["main"]), text))
         pieces.clear()
 
     while True:
@@ -99,21 +121,20 @@ def blocks(html: str) -> list[tuple[int, str]]:
             inside[name] = max(0, inside[name] + (-1 if ending else 1))
         if ending or name in VOID:
             continue
-        label = " ".join(NAMED.findall(attributes)) if attributes else ""
-        in_text = inside["article"] or inside["main"]
+        in_text = bool(inside["article"] or inside["main"])
         if name in FURNITURE or (name == "header" and not in_text):
             skipped, depth = name, 1
-        elif label and name not in ("html", "body", "article", "main") and FURNITURE_NAME.search(label):
+        elif attributes and name not in ("html", "body", "article", "main") and is_furniture(name, attributes, in_text):
             close()
             skipped, depth = name, 1
     close()
     return found
 
 
-def marked_text(found: list[tuple[int, str]]) -> tuple[bool, list[str]]:
-    """Whether the markup settles the text, and the lines of its best-marked part."""
-    best = max((mark for mark, _ in found), default=0)
-    return best > 0 or not found, [text for mark, text in found if mark == best]
+def marked_text(found: list[tuple[bool, str]]) -> tuple[bool, list[str]]:
+    """Whether the markup settles the text, and the marked lines, or all where none is marked."""
+    lines = [text for marked, text in found if marked]
+    return bool(lines) or not found, lines or [text for _, text in found]
 
 
 def shared_lines(ours: list[int], theirs: list[int]) -> list[int]:

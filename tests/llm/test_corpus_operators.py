@@ -252,6 +252,18 @@ def test_article_text_and_shared_template(spark):
     assert found[6].startswith("Site name")
 
 
+def test_article_text_under_names_that_resemble_furniture():
+    page = """<nav>Menu</nav><article><h1>Title</h1><section id="related-work"><h2 id="share-prices">Share prices</h2>
+    <p class="social-history" data-id="share">They rose.</p></section><div class="box ad">Buy</div>
+    <div class="related-posts">More</div><div id="comments">First!</div><p>End.</p></article><footer>Imprint</footer>"""
+    assert page_text.marked_text(page_text.blocks(page)) == (True, ["Title", "Share prices", "They rose.", "End."])
+
+
+def test_main_text_around_a_nested_article():
+    page = "<p>Top</p><main><p>Before.</p><article><p>A teaser.</p></article><p>After.</p></main><p>Bottom</p>"
+    assert page_text.marked_text(page_text.blocks(page)) == (True, ["Before.", "A teaser.", "After."])
+
+
 def test_longest_common_subsequence():
     source = random.Random(4)
     for _ in range(200):
