@@ -19,9 +19,9 @@ from planrollup.llm.quality import train_quality, with_quality
 from planrollup.llm.storage import measured
 
 
-def _without(docs: DataFrame, dropped: DataFrame, purpose: str) -> DataFrame:
-    """The documents whose id is not among the dropped ones; a document without id stays."""
-    return docs.join(measured(dropped.select("doc_id"), purpose), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a unique number ``_row`` each: ids may be null or repeated."""
+    return measured(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -32,12 +32,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    return _without(docs, copy_groups(docs).where("not kept"), "exact-copies")
+    rows = _numbered(docs)
+    dropped = measured(copy_groups(rows, row="_row").where("not kept").select("_row"), "exact-copies")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id"), "near-duplicates")
+    """Keeps one document of each near-duplicate group, that with the smallest id; one without id only if none has any."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows, key="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    chosen = measured(groups.groupBy("component_id").agg(first.alias("_row")).select("_row"), "near-duplicates")
+    return rows.join(chosen, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

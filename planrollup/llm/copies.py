@@ -115,8 +115,12 @@ class CuckooIndex:
             self._lay_out(buckets)
 
 
-def text_digests(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, n_chars, digest)``: code points of the original and SHA-256 of the text without white space."""
+def text_digests(documents: DataFrame, key: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
+    """``(key, row, n_chars, digest)``: code points of the original and SHA-256 of the text without white space.
+
+    ``row`` is the named column of unique row numbers; without one, rows are
+    numbered as they are read, so store the result before using it twice.
+    """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,29 +131,33 @@ def text_digests(documents: DataFrame, key: str = "doc_id", text: str = "text")
             ]
             chars = pc.fill_null(pc.cast(pc.utf8_length(values), pa.int64()), 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), chars, pa.array(hashes, pa.binary())], names=["doc", "n_chars", "digest"]
+                [batch.column(0), batch.column(2), chars, pa.array(hashes, pa.binary())],
+                names=["doc", "row", "n_chars", "digest"],
             )
 
     kind = documents.schema[key].dataType.simpleString()
+    number = F.col(row) if row else F.monotonically_increasing_id()
     return (
-        documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-        .mapInArrow(digest, f"doc {kind}, n_chars long, digest binary")
+        documents.select(F.col(key).alias("doc"), F.col(text).alias("text"), number.alias("row"))
+        .mapInArrow(digest, f"doc {kind}, row long, n_chars long, digest binary")
         .withColumnRenamed("doc", key)
     )
 
 
 def fold_copies(digests: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``(digest, keep_id, group_size)``, one row per distinct digest.
+    """``(digest, keep_id, keep_row, group_size)``, one row per distinct digest.
 
-    The row with the most code points stays, then the smallest key; a null key
-    stays only where its group has no other.
+    The row with the most code points stays, then the smallest key, then the
+    smallest row number; a null key stays only where its group has no other.
     """
     rows = kept(digests)
     shards = max(1, -(-rows.count() // DIGESTS_PER_SHARD))
-    best = F.max_by(key, F.struct("n_chars", F.col(key).isNotNull(), -F.col(key)))
+    rank = F.struct("n_chars", F.col(key).isNotNull(), -F.col(key), -F.col("row"))
+    best = F.max_by(F.struct(F.col(key).alias("id"), "row"), rank)
     salted = (
         rows.groupBy("digest", (F.monotonically_increasing_id() % SALTS).alias("_salt"))
-        .agg(best.alias("keep_id"), F.max("n_chars").alias("n_chars"), F.count(F.lit(1)).alias("group_size"))
+        .agg(best.alias("_best"), F.max("n_chars").alias("n_chars"), F.count(F.lit(1)).alias("group_size"))
+        .select("digest", "_salt", F.col("_best.id").alias("keep_id"), F.col("_best.row").alias("keep_row"), "n_chars", "group_size")
         .withColumn("_shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
         .drop("_salt")
     )
@@ -157,23 +165,23 @@ def fold_copies(digests: DataFrame, key: str = "doc_id") -> DataFrame:
 
     def fold(shard: pd.DataFrame) -> pd.DataFrame:
         index, found = CuckooIndex(), []
-        for digest, keep, chars, size in zip(
-            shard["digest"], shard["keep_id"].array, shard["n_chars"], shard["group_size"]
+        for digest, keep, row, chars, size in zip(
+            shard["digest"], shard["keep_id"].array, shard["keep_row"], shard["n_chars"], shard["group_size"]
         ):
             entry = index.add(digest)
             keep = None if pd.isna(keep) else int(keep)
-            rank = (chars, keep is not None, -(keep or 0))
+            rank = (chars, keep is not None, -(keep or 0), -row)
             if entry == len(found):
-                found.append([digest, keep, size, rank])
+                found.append([digest, keep, row, size, rank])
                 continue
             group = found[entry]
-            group[2] += size
-            if rank > group[3]:
-                group[1], group[3] = keep, rank
-        out = pd.DataFrame([g[:3] for g in found], columns=["digest", "keep_id", "group_size"])
+            group[3] += size
+            if rank > group[4]:
+                group[1], group[2], group[4] = keep, row, rank
+        out = pd.DataFrame([g[:4] for g in found], columns=["digest", "keep_id", "keep_row", "group_size"])
         return out.astype({"keep_id": "Int64"})
 
-    return salted.groupBy("_shard").applyInPandas(fold, f"digest binary, keep_id {kind}, group_size long")
+    return salted.groupBy("_shard").applyInPandas(fold, f"digest binary, keep_id {kind}, keep_row long, group_size long")
 
 
 def live_digests(changes: DataFrame) -> DataFrame:
@@ -196,18 +204,21 @@ def live_digests(changes: DataFrame) -> DataFrame:
     )
 
 
-def copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
     """``(key, keep_id, group_size, kept, text_sha256)``, one row per document, dropped ones too.
 
+    Exactly one row of each group is kept, also where keys are null or repeated.
+    ``row`` names a column of unique row numbers, which then comes last in the result.
     Null texts count as empty and are copies of each other and of blank ones.
     An empty table gives no rows; other columns are ignored.
     """
-    rows = kept(text_digests(documents, key, text))
+    rows = kept(text_digests(documents, key, text, row))
     groups = fold_copies(rows, key)
     return rows.join(groups, "digest").select(
         key,
         "keep_id",
         "group_size",
-        F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"),
+        (F.col("row") == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        *([F.col("row").alias(row)] if row else []),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from planrollup.llm import copies, fingerprints, language, leaks, lengths, packing, page_text, quality, repeats
 from planrollup.llm.components import least_reachable
 from planrollup.llm.encoding import vocabulary_path
@@ -165,6 +166,17 @@ def test_copies_and_which_of_them_stays(spark, documents):
     assert copies.copy_groups(empty(spark)).count() == 0
 
 
+def test_pipeline_drops_rows_and_not_ids(spark):
+    """Ids repeated over different texts, rows repeated whole and copies without id."""
+    one, two, three, four = (invented(20 + i, 120) for i in range(4))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, three), (None, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_duplicates):
+        left = stage(spark, docs, "")
+        assert left.columns == docs.columns
+        assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, one), (2, two), (3, three), (None, four)], key=str)
+
+
 def test_cuckoo_index_grows_and_forgets():
     keys = [hashlib.sha256(str(i).encode()).digest() for i in range(5000)]
     index = copies.CuckooIndex(buckets=16)
