@@ -438,14 +438,16 @@ def current_plan_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 def apply_plan_edits(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the newest manual cell edits into the current plan table, in place; returns the applied cells.
 
-    The table is the one current_plan_snapshot writes; it is written first where
-    it is missing.  Edits to lines missing from it are skipped, never inserted.
+    The table is the one current_plan_snapshot writes.  It is first brought up to
+    date with the lines and versions imported since, or written where it is
+    missing.  Edits to lines missing from it are skipped, never inserted.
     """
     target = f"plan_current.sales_plan_{_tag(tables)}"
     checkpoint_root(spark)
-    if not spark.catalog.tableExists(target):
-        current_plan_snapshot(spark, tables)
-    current = spark.table(target)
+    current = versions.current_plan_lines(sales_plan(spark, tables))
+    if spark.catalog.tableExists(target):
+        current = versions.renewed_plan_lines(spark.table(target), current)
+    current = current.checkpoint(eager=True)
     applied = versions.apply_plan_edits(plan_edits(spark, tables), current).checkpoint(eager=True)
     publish_report(versions.merge_edits_into_plan(current, applied).checkpoint(eager=True), target)
     return applied

@@ -37,6 +37,19 @@ def current_plan_lines(plan: DataFrame) -> DataFrame:
     )
 
 
+def renewed_plan_lines(stored: DataFrame, imported: DataFrame) -> DataFrame:
+    """The stored plan lines brought up to date with the imported ones, both as ``current_plan_lines`` gives them.
+
+    New line keys are added and newer versions replace older ones; a stored
+    line of the same version stays as it is, with its edits.
+    """
+    others = [c for c in SALES_PLAN_SCHEMA.fieldNames() if c not in ("loaded_at", "line_id")]
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(imported.withColumn("_stored", F.lit(False)))
+    latest = F.max(F.struct("loaded_at", "line_id", "_stored", *others)).alias("_win")
+    grouped = both.groupBy(*[F.col(c).alias(f"_k_{c}") for c in LINE_KEY]).agg(latest, F.max("versions").alias("versions"))
+    return grouped.select(*[F.col(f"_win.{c}").alias(c) for c in SALES_PLAN_SCHEMA.fieldNames()], "versions")
+
+
 def current_plan_snapshot(plan: DataFrame) -> DataFrame:
     """One row per line key: the winning line's id and import time, and the version count."""
     return current_plan_lines(plan).select(*LINE_KEY, "line_id", "loaded_at", "versions")
