@@ -15,6 +15,11 @@ of text that can repeat:
    smallest document keeps the string.
 4. The strings to remove return to their slabs, where their union is cut out.
 
+An anchor with very many runs, such as a line that differs by date and name in
+each document, would fill one bucket.  Its runs are cut into their single
+strings, and each string goes to the bucket of its own hash, where it still meets
+all its equals.
+
 A slab sends equal runs once, for its smallest document; its other documents lose
 them at once.  A passage that a third of the corpus shares thus reaches its
 bucket once per slab, not once per document.
@@ -40,6 +45,8 @@ SLAB_BYTES = 2_000_000
 BYTES_PER_BUCKET = 8_000_000
 #: Bytes of runs sorted at once inside a bucket.
 SORTED_AT_ONCE = 2_000_000
+#: Runs with one anchor, over all slabs, from which they are dealt string by string.
+MANY_RUNS = 20_000
 #: Stands for a null id: such a document comes after all others and is never a source.
 LAST = np.iinfo(np.int64).max
 RUN = np.dtype([("mark", "<u4"), ("doc", "<i8"), ("place", "<u4"), ("at", "<u4"), ("strings", "<u4")])
@@ -123,8 +130,18 @@ class Slab:
         return (self.mark & np.uint64(0xFFFFFFFF)).astype("<u4")
 
 
+def string_marks(data: bytes, at: np.ndarray) -> np.ndarray:
+    """64-bit hash of the LENGTH bytes that start at each place."""
+    words = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
+    mixed = np.zeros(len(at), dtype=np.uint64)
+    for step in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+        mixed = (mixed ^ words[at + step]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
 def _anchors_elsewhere(slabs: DataFrame, buckets: int) -> DataFrame:
-    """``(slab, bucket, marks)``: the anchors of each slab that other slabs have too."""
+    """``(slab, bucket, marks, runs)``: the anchors of each slab that other slabs have too, and their runs in all slabs."""
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -134,36 +151,50 @@ def _anchors_elsewhere(slabs: DataFrame, buckets: int) -> DataFrame:
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.flatnonzero(np.diff(bucket[order])) + 1
                 parts = [p for p in np.split(order, cuts) if len(p)]
+                counted = [np.unique(mark[p], return_counts=True) for p in parts]
                 yield pd.DataFrame(
-                    [(row.slab, int(bucket[p[0]]), np.unique(mark[p]).tobytes()) for p in parts],
-                    columns=["slab", "bucket", "marks"],
+                    [(row.slab, int(bucket[p[0]]), m.tobytes(), n.astype("<u4").tobytes()) for p, (m, n) in zip(parts, counted)],
+                    columns=["slab", "bucket", "marks", "runs"],
                 )
 
     def common(rows: pd.DataFrame) -> pd.DataFrame:
         marks = [np.frombuffer(m, dtype="<u4") for m in rows["marks"]]
-        every = np.sort(np.concatenate(marks))
-        shared = np.unique(every[1:][every[1:] == every[:-1]])
-        return rows.assign(marks=[np.intersect1d(m, shared, assume_unique=True).tobytes() for m in marks])
+        every = np.concatenate(marks)
+        order = np.argsort(every, kind="stable")
+        every, runs = every[order], np.frombuffer(b"".join(rows["runs"]), dtype="<u4")[order]
+        firsts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+        several = np.diff(np.append(firsts, len(every))) > 1
+        shared = every[firsts][several]
+        total = np.minimum(np.add.reduceat(runs.astype(np.int64), firsts)[several], MANY_RUNS).astype("<u4")
+        mine = [np.intersect1d(m, shared, assume_unique=True) for m in marks]
+        return rows.assign(marks=[m.tobytes() for m in mine], runs=[total[np.searchsorted(shared, m)].tobytes() for m in mine])
 
     return (
-        slabs.mapInPandas(send, "slab long, bucket int, marks binary")
+        slabs.mapInPandas(send, "slab long, bucket int, marks binary, runs binary")
         .groupBy("bucket")
-        .applyInPandas(common, "slab long, bucket int, marks binary")
+        .applyInPandas(common, "slab long, bucket int, marks binary, runs binary")
         .where(F.octet_length("marks") > 0)
     )
 
 
-def _runs_to_compare(slab: Slab, shared: dict[int, np.ndarray], buckets: int) -> tuple[dict, np.ndarray]:
-    """Runs to send by bucket, and the strings that the slab's own documents already repeat."""
+def _runs_to_compare(
+    slab: Slab, shared: dict[int, tuple[np.ndarray, np.ndarray]], buckets: int
+) -> tuple[dict, np.ndarray]:
+    """Runs to send by bucket, and the strings that the slab's own documents already repeat.
+
+    ``shared`` has for each bucket the anchors that other slabs have too, in ascending order, and their runs in all slabs.
+    """
     bucket, mark = slab.bucket(buckets), slab.short_mark()
     order = np.lexsort((slab.place, slab.mark))
     same = slab.mark[order][1:] == slab.mark[order][:-1]
     local = same & (slab.place[order][1:] != slab.place[order][:-1])
     repeated = np.unique(slab.mark[order][1:][local])
     active = np.isin(slab.mark, repeated)
-    for number, marks in shared.items():
+    crowded = np.zeros(len(mark), dtype=bool)
+    for number, (marks, runs) in shared.items():
         mine = np.flatnonzero(bucket == number)
         active[mine[np.isin(mark[mine], marks)]] = True
+        crowded[mine[np.isin(mark[mine], marks[runs >= MANY_RUNS])]] = True
     first: dict[bytes, int] = {}
     sent, cuts = [], []
     chosen = np.flatnonzero(active)
@@ -175,15 +206,32 @@ def _runs_to_compare(slab: Slab, shared: dict[int, np.ndarray], buckets: int) ->
         else:
             sent.append(run)
     sent = np.array(sent, dtype=np.int64)
+    split, sent = sent[crowded[sent]], sent[~crowded[sent]]
+    at, strings, place, bucket, mark = slab.at[sent], slab.strings[sent], slab.place[sent], bucket[sent], mark[sent]
+    if len(split):
+        many = slab.strings[split]
+        alone = np.repeat(slab.at[split] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        owner = np.repeat(slab.place[split], many)
+        left = []
+        for i, (begin, mine) in enumerate(zip(alone.tolist(), owner.tolist())):
+            doc = int(slab.ids[mine])
+            if first.setdefault(slab.data[begin : begin + LENGTH], doc) < doc:
+                cuts.append((mine, begin - slab.starts[mine], 1))
+            else:
+                left.append(i)
+        alone, owner = alone[left], owner[left]
+        marks = string_marks(slab.data, alone)
+        at, place = np.concatenate([at, alone]), np.concatenate([place, owner])
+        strings = np.concatenate([strings, np.ones(len(alone), dtype=np.int64)])
+        bucket = np.concatenate([bucket, (marks >> np.uint64(32)) % np.uint64(buckets)])
+        mark = np.concatenate([mark, (marks & np.uint64(0xFFFFFFFF)).astype("<u4")])
     out = {}
-    for number in np.unique(bucket[sent]):
-        mine = sent[bucket[sent] == number]
+    for number in np.unique(bucket):
+        mine = np.flatnonzero(bucket == number)
         rows = np.empty(len(mine), dtype=RUN)
-        rows["mark"], rows["place"], rows["strings"] = mark[mine], slab.place[mine], slab.strings[mine]
-        rows["doc"], rows["at"] = slab.ids[slab.place[mine]], slab.at[mine] - slab.starts[slab.place[mine]]
-        text = b"".join(
-            [slab.data[a : a + n + LENGTH - 1] for a, n in zip(slab.at[mine].tolist(), slab.strings[mine].tolist())]
-        )
+        rows["mark"], rows["place"], rows["strings"] = mark[mine], place[mine], strings[mine]
+        rows["doc"], rows["at"] = slab.ids[place[mine]], at[mine] - slab.starts[place[mine]]
+        text = b"".join([slab.data[a : a + n + LENGTH - 1] for a, n in zip(at[mine].tolist(), strings[mine].tolist())])
         out[int(number)] = rows, text
     return out, np.array(cuts, dtype=CUT)
 
@@ -283,14 +331,15 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     slabs = kept(_slabs(documents, key, text))
     total = slabs.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     buckets = max(8, -(-3 * total // BYTES_PER_BUCKET))
-    shared = _anchors_elsewhere(slabs, buckets).groupBy("slab").agg(F.collect_list(F.struct("bucket", "marks")).alias("shared"))
+    shared = _anchors_elsewhere(slabs, buckets).groupBy("slab").agg(F.collect_list(F.struct("bucket", "marks", "runs")).alias("shared"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             for row in batch.itertuples(index=False):
                 slab = Slab(row.ids, row.sizes, row.bytes)
-                marks = {s["bucket"]: np.frombuffer(s["marks"], dtype="<u4") for s in row.shared} if row.shared is not None else {}
+                found = row.shared if row.shared is not None else []
+                marks = {s["bucket"]: tuple(np.frombuffer(s[c], dtype="<u4") for c in ("marks", "runs")) for s in found}
                 sent, cuts = _runs_to_compare(slab, marks, buckets)
                 rows = [(row.slab, b, runs.tobytes(), pack.compress(data), b"") for b, (runs, data) in sent.items()]
                 rows.append((row.slab, row.slab % buckets, b"", b"", cuts.tobytes()))

@@ -8,7 +8,9 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -99,6 +101,47 @@ def test_repeated_passages_match_brute_force(spark, documents):
     assert repeats.remove_repeats(empty(spark)).count() == 0
 
 
+def test_runs_of_a_crowded_anchor_are_dealt_string_by_string():
+    """The same line with another number in each document: one anchor, but no two runs alike."""
+    line = "Published in the daily paper of the town on day {0:07d} by the editor {0:07d} of the house"
+    slabs = []
+    for first in (0, 300):
+        texts = [line.format(i * 7919).encode() for i in range(first, first + 300)]
+        sizes = np.array([len(t) for t in texts], dtype="<i8").tobytes()
+        data = zstandard.ZstdCompressor().compress(b"".join(texts))
+        slabs.append(repeats.Slab(np.arange(first, first + 300, dtype="<i8").tobytes(), sizes, data))
+
+    def compared(runs):
+        """Bytes to remove from each document, and the most bytes that one anchor or string brings to a task."""
+        gone, parts, sizes = set(), {}, {}
+        for number, slab in enumerate(slabs):
+            shared = {}
+            for b in np.unique(slab.bucket(8)).tolist():
+                marks = np.unique(slab.short_mark()[slab.bucket(8) == b])
+                shared[b] = marks, np.full(len(marks), runs, dtype="<u4")
+            sent, cuts = repeats._runs_to_compare(slab, shared, 8)
+            found = [(number, cuts)]
+            for b, (rows, text) in sent.items():
+                parts.setdefault(b, []).append((number, rows.tobytes(), zstandard.ZstdCompressor().compress(text)))
+                kinds = {(r["mark"], text_of) for r, text_of in zip(rows, repeats_of(rows, text))}
+                for mark, text_of in kinds:
+                    sizes[b, mark] = sizes.get((b, mark), 0) + len(text_of)
+            gone |= {(n, int(c["place"]), int(c["at"]) + i) for n, x in found for c in x for i in range(c["strings"])}
+        for rows in parts.values():
+            for n, x in repeats._repeated_runs(pd.DataFrame(rows, columns=["slab", "runs", "bytes"])):
+                gone |= {(n, int(c["place"]), int(c["at"]) + i) for c in x for i in range(c["strings"])}
+        return gone, max(sizes.values())
+
+    def repeats_of(rows, text):
+        ends = np.cumsum(rows["strings"].astype(int) + repeats.LENGTH - 1).tolist()
+        return [text[a:b] for a, b in zip([0, *ends], ends)]
+
+    whole, largest = compared(1)
+    split, bounded = compared(repeats.MANY_RUNS)
+    assert split == whole and whole
+    assert bounded <= 2 * repeats.LENGTH < largest
+
+
 def test_leaks_are_found_with_few_edits_and_not_in_clean_text(spark):
     items = {i: invented(100 + i, 30) for i in range(20)}
     edited = {i: t.replace("ka", "kx", 2) for i, t in items.items()}
