@@ -2,7 +2,7 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 quality, toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url,
-html) as Parquet.
+html) and ``embeddings`` (vec_id, embedding, label) as Parquet.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from planrollup.llm.fingerprints import near_duplicates
 from planrollup.llm.language import labelled_sample, train_network, with_language
 from planrollup.llm.leaks import leaks_of
 from planrollup.llm.lengths import context_limits, length_histogram, token_lengths
+from planrollup.llm.lines import drop_repeated_lines
+from planrollup.llm.negatives import hard_negatives
 from planrollup.llm.packing import pack_pieces, token_pieces
 from planrollup.llm.page_text import main_texts
+from planrollup.llm.phrases import collocations
 from planrollup.llm.quality import train_quality, with_quality
 from planrollup.llm.repeats import remove_repeats
 from planrollup.llm.url_rules import Rule, judge_urls
@@ -101,3 +104,21 @@ def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The article text of each page."""
     return main_texts(table(spark, tables, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def negative_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; one vector in seven has its label moved on, to stand for labelling errors."""
+    vectors = table(spark, tables, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", label))
+
+
+def repeated_lines_dropped(spark: SparkSession, tables: str) -> DataFrame:
+    """How many lines of each document an earlier one has, and the digest of what is left."""
+    rest = drop_repeated_lines(table(spark, tables, "documents"))
+    return rest.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def language_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations(table(spark, tables, "documents"), top=2000)
