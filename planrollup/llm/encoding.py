@@ -83,7 +83,7 @@ class WordEncoder:
         parts = {}
         for word in words:
             stem = word.rstrip(CLOSING)
-            if not stem or not stem[-1].isalnum():
+            if not stem or not stem.lower()[-1].isalnum():
                 stem = word
             parts[word] = (stem if FINAL_SIGMA in stem else stem.lower(), word[len(stem) :])
         new = {part for pair in parts.values() for part in pair}.difference(self.stems)

@@ -13,7 +13,6 @@ documents (``per_language`` documents each, chosen by key hash).
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 WINDOWS_AT_ONCE = 256
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -80,7 +78,7 @@ class ByteNetwork:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and its probability for each text; UNDETERMINED with 0 where a text has no letter."""
-        lettered = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+        lettered = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         result = [(UNDETERMINED, 0.0)] * len(texts)
         if not lettered or not self.languages:
             return result

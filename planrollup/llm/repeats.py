@@ -44,7 +44,7 @@ SLAB_BYTES = 2_000_000
 #: Corpus bytes for each bucket of anchors and of runs.
 BYTES_PER_BUCKET = 8_000_000
 #: Bytes of runs sorted at once inside a bucket.
-SORTED_AT_ONCE = 2_000_000
+SORTED_AT_ONCE = 400_000
 #: Runs with one anchor, over all slabs, from which they are dealt string by string.
 MANY_RUNS = 20_000
 #: Stands for a null id: such a document comes after all others and is never a source.
@@ -96,15 +96,16 @@ class Slab:
         """Runs of strings with one anchor: ``at``, ``strings`` (how many), ``mark`` (anchor hash), ``place`` (document)."""
         inside = np.maximum(self.sizes - LENGTH + 1, 0)
         if not inside.any():
-            self.at = self.strings = self.mark = self.place = np.zeros(0, dtype=np.int64)
+            self.at = self.strings = self.place = np.zeros(0, dtype=np.int64)
+            self.mark = np.zeros(0, dtype=np.uint64)
             return
         words = np.ndarray((len(self.data) - 7,), dtype="<u8", buffer=self.data, strides=(1,))
         grams = len(self.data) - ANCHOR + 1
-        least = words[:grams] * np.uint64(0x9E3779B97F4A7C15)
-        least ^= words[8 : 8 + grams] * np.uint64(0xC2B2AE3D27D4EB4F)
-        least ^= least >> np.uint64(32)
-        least += words[ANCHOR - 8 :] * np.uint64(0x165667B19E3779F9)
-        least ^= least >> np.uint64(29)
+        least = np.zeros(grams, dtype=np.uint64)
+        for step in [*range(0, ANCHOR - 8, 8), ANCHOR - 8]:
+            least ^= words[step : step + grams]
+            least *= np.uint64(0x9E3779B97F4A7C15)
+            least ^= least >> np.uint64(32)
         least *= np.uint64(0xBF58476D1CE4E5B9)
         least ^= least >> np.uint64(32)
         width, span = 1, LENGTH - ANCHOR + 1

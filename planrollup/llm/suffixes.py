@@ -13,18 +13,30 @@ from __future__ import annotations
 import numpy as np
 
 
-def _ranks(keys: np.ndarray) -> np.ndarray:
-    """For each key how many keys are smaller."""
-    order = np.argsort(keys)
-    ranked = keys[order]
-    first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
-    out = np.empty(len(keys), dtype=np.int64)
-    out[order] = np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))
-    return out
+class Sorted:
+    """Keys in ascending order, and where each stood."""
+
+    def __init__(self, keys: np.ndarray):
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def _placed(self, values: np.ndarray) -> np.ndarray:
+        out = np.empty(len(values), dtype=np.int64)
+        out[self.order] = values
+        return out
 
+    def ranks(self) -> np.ndarray:
+        """For each key how many of the keys are smaller."""
+        first = np.concatenate([[True], self.keys[1:] != self.keys[:-1]])
+        return self._placed(np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))[: len(self.keys)])
 
-def _smaller(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return np.searchsorted(sorted_keys, keys, side="left")
+    def smaller_in(self, other: Sorted) -> np.ndarray:
+        """For each key how many of the other keys are smaller; looked up in order, which keeps to the processor's cache."""
+        return self._placed(np.searchsorted(other.keys, self.keys))
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    return Sorted(keys).ranks()
 
 
 def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
@@ -54,8 +66,10 @@ def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
 
     rest = np.arange(0, size, 3)
     near, far = text[:size] * base + sampled[1 : size + 1], pairs[:size] * base + sampled[2 : size + 2]
+    rest_near, rest_far = Sorted(near[rest]), Sorted(far[rest])
+    ones_near, twos_far = Sorted(near[ones]), Sorted(far[twos])
     ranks = np.empty(size, dtype=np.int64)
-    ranks[rest] = _ranks(near[rest]) + _smaller(np.sort(near[ones]), near[rest]) + _smaller(np.sort(far[twos]), far[rest])
-    ranks[ones] = sampled[ones] - 1 + _smaller(np.sort(near[rest]), near[ones])
-    ranks[twos] = sampled[twos] - 1 + _smaller(np.sort(far[rest]), far[twos])
+    ranks[rest] = rest_near.ranks() + rest_near.smaller_in(ones_near) + rest_far.smaller_in(twos_far)
+    ranks[ones] = sampled[ones] - 1 + ones_near.smaller_in(rest_near)
+    ranks[twos] = sampled[twos] - 1 + twos_far.smaller_in(rest_far)
     return ranks
