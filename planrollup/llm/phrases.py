@@ -32,10 +32,12 @@ LEAST_COUNT = 30
 ABSORBED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 #: Bytes of text in one slab; a longer document has a slab of its own.
-SLAB_BYTES = 8_000_000
+SLAB_BYTES = 2_000_000
 #: Bits of the filter for each frequent phrase, and the most it may take (64 MB).
 BITS_EACH = 16
 MOST_BITS = 2**29
+#: Counted phrases handed to Spark at once.
+ROWS_AT_ONCE = 50_000
 UNKNOWN = "und"
 
 _WORD, _SPACE, _BREAK = 0, 1, 2
@@ -184,7 +186,9 @@ def _frequent_phrases(relation: DataFrame, filters: list[PhraseFilter], least: i
                 place = np.cumsum(np.frombuffer(unpack(row.place), dtype="<u1"), dtype=np.int64)
                 phrase, words = grown(word, place, shared.value)
                 _, first, a = np.unique(phrase, return_index=True, return_counts=True)
-                yield pd.DataFrame({name: w[first].view("<i8") for name, w in zip(names, words)} | {"a": a})
+                for at in range(0, len(first), ROWS_AT_ONCE):
+                    part = slice(at, at + ROWS_AT_ONCE)
+                    yield pd.DataFrame({name: w[first[part]].view("<i8") for name, w in zip(names, words)} | {"a": a[part]})
 
     schema = ", ".join(f"{name} long" for name in [*names, "a"])
     counted = relation.select("ids", "word", "place").mapInPandas(count, schema).groupBy(names).agg(F.sum("a").alias("a"))
