@@ -98,6 +98,19 @@ def unreadable_text(c: Column | str) -> Column:
     return F.coalesce(_col(c).cast("string").rlike(_UNREADABLE), F.lit(False))
 
 
+def typed_number(c: Column | str) -> Column:
+    """The number in a typed cell as a double; NULL where no digit, or more than one decimal mark, is left.
+
+    A decimal comma counts as a dot, everything but ASCII digits and dots is
+    ignored, and the number is negative where the text begins with a minus:
+    ``'-1 234,5 ₽'`` -> -1234.5.
+    """
+    text = _col(c)
+    size = F.regexp_replace(F.regexp_replace(F.translate(text, ",", "."), _NOT_DIGIT_OR_DOT, ""), _TRAILING_DOTS, "")
+    number = size.try_cast("double")
+    return F.when(text.rlike(r"(?U)^\s*-"), -number).otherwise(number)
+
+
 def signed_number(c: Column | str) -> Column:
     """The number in typed text, with decimal comma and leading minus; NULL where there is none.
 

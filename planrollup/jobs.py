@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from planrollup.config import REPORT_AS_OF, REPORT_YEAR
 from planrollup.operators import (
     anomalies,
+    changes,
     clusters,
     coverage,
     forecast,
@@ -38,6 +39,7 @@ from planrollup.operators.prepare import (
     normalize_digits_only,
 )
 from planrollup.plans import monthly, rebuild, weekly
+from planrollup.plans.weekly_history import weekly_history_backfill as weekly_history
 from planrollup.schema import MEASURES, TEXT_MEASURES
 from planrollup.sources import ingest
 from planrollup.sources.publish import publish_report
@@ -463,6 +465,16 @@ def plan_revision_drift(spark: SparkSession, tables: str) -> DataFrame:
     return versions.plan_revision_drift(sales_plan(spark, tables))
 
 
+def edit_value_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """What every edited plan cell held before and after the edit."""
+    return changes.edit_value_changes(plan_edits(spark, tables), sales_plan(spark, tables))
+
+
+def report_restatement(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The monthly totals restated from current, edited lines, and what makes the difference."""
+    return changes.report_restatement(sales_plan(spark, tables), plan_edits(spark, tables), year)
+
+
 def load_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per import: lines delivered, repeats, late lines and the range of plan days."""
     return versions.load_summary(plan_loads(spark, tables), sales_plan(spark, tables))
@@ -591,6 +603,11 @@ def report_history_backfill(spark: SparkSession, tables: str, year: int = REPORT
     return rebuild.report_history_backfill(sales_plan(spark, tables), catalog(spark, tables), year=year)
 
 
+def weekly_history_backfill(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The weekly report as published on every day of the year, from the lines imported by then."""
+    return weekly_history(sales_plan(spark, tables), year=year)
+
+
 def category_monthly_rollup(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
     """Monthly figures rolled up to catalogue category, with planned ad share."""
     return rebuild.category_monthly_rollup(sales_plan(spark, tables), catalog(spark, tables), year)

@@ -216,15 +216,17 @@ stock_cover_week = _step(_stock_cover_week)
 inventory_return_week = _step(_inventory_return_week)
 average_check_week = _step(_average_check_week)
 
-#: Every KPI of the weekly report, added in one projection.
-weekly_kpis = _all(
-    (
-        _plan_attainment_week,
-        _pace_week,
-        _margin_rates_week,
-        _ad_spend_share_week,
-        _stock_cover_week,
-        _inventory_return_week,
-        _average_check_week,
-    )
+_DATED_WEEK = (_plan_attainment_week, _pace_week)
+_UNDATED_WEEK = (
+    _margin_rates_week,
+    _ad_spend_share_week,
+    _stock_cover_week,
+    _inventory_return_week,
+    _average_check_week,
 )
+
+#: Every KPI of the weekly report, added in one projection.
+weekly_kpis = _all(_DATED_WEEK + _UNDATED_WEEK)
+#: Those that depend on the reporting date, and those that don't.
+dated_kpis_week = _all(_DATED_WEEK)
+undated_kpis_week = _all(_UNDATED_WEEK)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planrollup.functions.ratios import as_double
@@ -39,9 +39,9 @@ from planrollup.schema import MEASURES, WEEKLY_SUMMARY_COLUMNS
 WEEK_KEYS = ["week", "sku"]
 
 
-def weekly_inputs(plan: DataFrame, year: int) -> DataFrame:
-    """Lines of stored year ``year`` with date, ISO week, calendar month and digit readings."""
-    scoped = filter_year(plan, year).select("sku", "date_text", *MEASURES)
+def weekly_inputs(plan: DataFrame, year: int, *others: Column) -> DataFrame:
+    """Lines of stored year ``year`` with date, ISO week, calendar month and digit readings, and ``others`` as they are."""
+    scoped = filter_year(plan, year).select("sku", "date_text", *MEASURES, *others)
     return normalize_digits_only(add_calendar(scoped)).drop("date_text")
 
 
@@ -80,15 +80,20 @@ def weekly_aggs() -> tuple[Agg, ...]:
     )
 
 
+def revenue_run_rate(owning: Column, current: Column, elapsed: Column) -> Column:
+    """The whole revenue plan of past months, the ``elapsed`` part in the current month, nothing later."""
+    return F.when(owning < current, as_double("revenue_plan")).when(owning == current, elapsed).otherwise(F.lit(0.0))
+
+
 def _weekly_figures(totals: DataFrame, as_of: dt.date, *others: str) -> DataFrame:
-    factor = RunRateFactor.through_today(as_of)
-    owning, current = F.col("owning_month"), F.lit(as_of.month)
-    runrate_2 = (
-        F.when(owning < current, as_double("revenue_plan"))
-        .when(owning == current, factor.apply(F.col("revenue_plan")))
-        .otherwise(F.lit(0.0))
-    )
-    d = as_double
+    elapsed = RunRateFactor.through_today(as_of).apply(F.col("revenue_plan"))
+    runrate_2 = revenue_run_rate(F.col("owning_month"), F.lit(as_of.month), elapsed)
+    return weekly_measures(totals, runrate_2.alias("runrate_2"), *others)
+
+
+def weekly_measures(totals: DataFrame, *others: Column | str) -> DataFrame:
+    """The report's measures from its merged aggregates, as doubles."""
+    owning, d = F.col("owning_month"), as_double
     return totals.select(
         "week",
         "sku",
@@ -101,7 +106,6 @@ def _weekly_figures(totals: DataFrame, as_of: dt.date, *others: str) -> DataFram
         finish_mean("money_in_goods_avg_days"),
         finish_mean("buyout_pct"),
         finish_weighted_cost().alias("sebes_1"),
-        runrate_2.alias("runrate_2"),
         d("prihod_rs_plan").alias("prihod_rs_plan"),
         *others,
     )
