@@ -38,13 +38,14 @@ from planrollup.operators.prepare import (
     normalize_decimal_comma,
     normalize_digits_only,
 )
-from planrollup.plans import monthly, rebuild, weekly
+from planrollup.plans import monthly, nightly, rebuild, weekly
 from planrollup.plans.weekly_history import weekly_history_backfill as weekly_history
-from planrollup.schema import MEASURES, TEXT_MEASURES
+from planrollup.schema import MEASURES, PLAN_EDITS_SCHEMA, TEXT_MEASURES
 from planrollup.sources import ingest
-from planrollup.sources.publish import publish_report
+from planrollup.sources.publish import open_table, publish_report
 from planrollup.session import checkpoint_root
 from planrollup.streaming import jobs as streams
+from planrollup.streaming import sessions
 from planrollup.sources.tables import (
     load_catalog,
     load_catalog_full,
@@ -475,6 +476,11 @@ def report_restatement(spark: SparkSession, tables: str, year: int = REPORT_YEAR
     return changes.report_restatement(sales_plan(spark, tables), plan_edits(spark, tables), year)
 
 
+def nightly_totals_refresh(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Monthly totals per article after each night's imports, kept current from the changes alone."""
+    return nightly.nightly_totals_refresh(spark, sales_plan(spark, tables), f"plan_nightly.totals_{_tag(tables)}", year)
+
+
 def load_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per import: lines delivered, repeats, late lines and the range of plan days."""
     return versions.load_summary(plan_loads(spark, tables), sales_plan(spark, tables))
@@ -521,6 +527,13 @@ def stock_cover_alerts(spark: SparkSession, tables: str, as_of: dt.date = REPORT
     return coverage.stock_cover_alerts(sales_plan(spark, tables), as_of)
 
 
+def stock_runout_dates(
+    spark: SparkSession, tables: str, year: int = REPORT_YEAR, as_of: dt.date = REPORT_AS_OF
+) -> DataFrame:
+    """The day on which each article's stock runs out if it sells as forecast."""
+    return coverage.stock_runout_dates(sales_plan(spark, tables), year, as_of)
+
+
 def cash_receipts_calendar(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
     """Planned bank receipts on each month-end day."""
     return coverage.cash_receipts_calendar(sales_plan(spark, tables), year)
@@ -627,7 +640,7 @@ def _stream(spark, tables, name, file_glob, build):
     schema, keys, partition_by = streams.STREAMS[name]
     tag = _tag(tables)
     table = f"plan_streams.{name}_{tag}"
-    checkpoint = f"{checkpoint_root(spark)}/streams/{name}_{tag}"
+    checkpoint = streams.progress_folder(spark, table)
     updates = build(streams.read_landing(spark, f"{tables}/{file_glob}", schema))
     streams.run_to_completion(updates, table, keys, checkpoint, partition_by)
     return spark.table(table).select(*updates.columns)
@@ -663,6 +676,17 @@ def stream_edit_counts_hourly(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def stream_edit_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each planner's working sessions, from the streamed edit log."""
+    table = f"plan_streams.edit_sessions_{_tag(tables)}"
+    edits = streams.read_landing(spark, f"{tables}/plan_edits*.parquet", PLAN_EDITS_SCHEMA)
+    open_table(spark, table, sessions.SESSION_LOG, "batch")
+    streams.process_available(
+        sessions.distinct_edits(edits), sessions.keep_sessions(table), table, streams.progress_folder(spark, table)
+    )
+    return sessions.current_sessions(spark.table(table))
+
+
 # Forecasts, clusters and anomalies ---------------------------------------------------
 
 

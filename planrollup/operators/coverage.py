@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planrollup.functions.dates import iso_week, plan_date
 from planrollup.functions.numbers import comma_reading, digit_reading
+from planrollup.functions.ratios import as_double
+from planrollup.operators.prepare import filter_year
+from planrollup.operators.versions import current_plan_lines
 
 
 def _dated(plan: DataFrame, year: int, need_sku: bool = True) -> DataFrame:
@@ -162,3 +165,33 @@ def week_month_splits(plan: DataFrame, year: int) -> DataFrame:
         F.max_by("_lines", "month").alias("other_lines"),
     )
     return grouped.where(F.col("owning_month") != F.col("other_month"))
+
+
+def stock_runout_dates(plan: DataFrame, year: int, as_of: dt.date) -> DataFrame:
+    """The day on which each article's stock runs out if it sells as forecast, and the units then missing.
+
+    The stock is that of the day before ``as_of``, from current plan lines.  It
+    runs out on the first day by whose end the units forecast since ``as_of``
+    exceed it; returns go back to stock, and deliveries are not known.  Articles
+    without lines on the stock day are left out.
+    """
+    lines = filter_year(current_plan_lines(plan), year).select("sku", plan_date("date_text").alias("date"), "stock_ff", "stock_mp", "sales_units")
+    stock_day = F.col("date") == F.lit(as_of - dt.timedelta(days=1))
+    units = F.when(F.col("date") >= F.lit(as_of), F.coalesce("sales_units", F.lit(0)))
+    days = lines.groupBy("sku", "date").agg(
+        F.sum(F.when(stock_day, comma_reading("stock_ff") + comma_reading("stock_mp"))).alias("stock"), F.sum(units).alias("units")
+    )
+    article = Window.partitionBy("sku")
+    sold = F.sum("units").over(article.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = days.select("sku", "date", "units", F.max("stock").over(article).alias("stock"), sold.alias("sold")).where("stock is not null")
+    found = running.groupBy("sku", "stock").agg(
+        F.min(F.when(F.col("units").isNotNull() & (F.col("sold") > F.col("stock")), F.col("date"))).alias("run_out_date"),
+        F.coalesce(F.sum("units"), F.lit(0)).alias("demand"),
+    )
+    return found.select(
+        "sku",
+        as_double("stock").alias("stock"),
+        "run_out_date",
+        F.date_diff("run_out_date", F.lit(as_of)).alias("days_left"),
+        as_double(F.greatest(F.col("demand") - F.col("stock"), F.lit(0))).alias("missing_units"),
+    )

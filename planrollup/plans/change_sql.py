@@ -70,3 +70,45 @@ parts AS (
 )
 SELECT *, published + repeats + superseded + edits AS restated FROM parts
 """
+
+NIGHTLY_TOTALS_REFRESH_SQL = """
+WITH won AS (
+    SELECT sku, barcode, date_text, CAST(loaded_at AS DATE) AS night, max(struct_pack(loaded_at, line_id)) AS won
+    FROM sales_plan WHERE sku IS NOT NULL AND date_text IS NOT NULL GROUP BY ALL
+),
+lines AS (
+    SELECT DISTINCT ON (line_id) line_id, year, month, coalesce(margin_plan, 0) AS margin_plan,
+        coalesce(revenue_plan, 0) AS revenue_plan, coalesce(revenue_fact, 0) AS revenue_fact, coalesce(sales_units, 0) AS sales_units
+    FROM sales_plan
+),
+spans AS (
+    SELECT sku, night, lead(night) OVER (PARTITION BY sku, barcode, date_text ORDER BY night) AS lost, l.*
+    FROM won JOIN lines l ON l.line_id = won.won.line_id
+),
+scoped AS (SELECT * FROM spans WHERE year = 2025 AND month BETWEEN 1 AND 12),
+moved AS (
+    SELECT night, sku, month, 1 AS sign, margin_plan, revenue_plan, revenue_fact, sales_units FROM scoped
+    UNION ALL SELECT lost, sku, month, -1, margin_plan, revenue_plan, revenue_fact, sales_units FROM scoped WHERE lost IS NOT NULL
+),
+nightly AS (
+    SELECT night, sku, month, count(*) FILTER (sign = 1) AS added, count(*) FILTER (sign = -1) AS removed, sum(sign) AS lines,
+        sum(sign * margin_plan) AS margin_plan, sum(sign * revenue_plan) AS revenue_plan,
+        sum(sign * revenue_fact) AS revenue_fact, sum(sign * sales_units) AS sales_units
+    FROM moved GROUP BY night, sku, month
+)
+SELECT night, sku, month, added, removed, sum(lines) OVER w AS lines, sum(margin_plan) OVER w AS margin_plan,
+    sum(revenue_plan) OVER w AS revenue_plan, sum(revenue_fact) OVER w AS revenue_fact, sum(sales_units) OVER w AS sales_units
+FROM nightly WINDOW w AS (PARTITION BY sku, month ORDER BY night)
+"""
+
+STREAM_EDIT_SESSIONS_SQL = """
+WITH edits AS (SELECT DISTINCT ON (edit_id) editor, edited_at, value FROM plan_edits),
+marked AS (
+    SELECT *, coalesce(edited_at > lag(edited_at) OVER w + INTERVAL 30 MINUTE, true) AS starts
+    FROM edits WINDOW w AS (PARTITION BY editor ORDER BY edited_at)
+),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY editor ORDER BY edited_at) AS session FROM marked)
+SELECT editor, min(edited_at) AS session_start, max(edited_at) AS session_end, count(*) AS edits,
+    count(*) FILTER (value IS NULL) AS cleared
+FROM numbered GROUP BY editor, session
+"""

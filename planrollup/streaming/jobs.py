@@ -24,7 +24,7 @@ from planrollup.functions.dates import plan_date, utc_hour
 from planrollup.functions.ratios import as_double
 from planrollup.schema import PLAN_EDITS_SCHEMA, SALES_PLAN_SCHEMA
 from planrollup.session import checkpoint_root
-from planrollup.sources.publish import overwrite_partitions
+from planrollup.sources.publish import open_table, overwrite_partitions, publish_report, table_folder
 
 
 def read_landing(
@@ -59,15 +59,7 @@ def upsert_into(
         spark = batch.sparkSession
         checkpoint_root(spark)
         changed = batch.checkpoint(eager=True)
-        if "." in table:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.', 1)[0]}`")
-        if not spark.catalog.tableExists(table):
-            writer = changed.write.mode("overwrite").format("parquet")
-            if partition_by:
-                writer = writer.partitionBy(partition_by)
-            writer.saveAsTable(table)
-            return
-        current = spark.table(table)
+        current = open_result(changed, table, partition_by)
         if partition_by:
             # one value per touched partition: a handful of months or days per batch
             touched = [r[0] for r in changed.select(partition_by).distinct().collect()]
@@ -79,12 +71,23 @@ def upsert_into(
         if partition_by:
             overwrite_partitions(merged.select(*spark.table(table).columns), table)
         else:
-            merged.write.mode("overwrite").format("parquet").saveAsTable(table)
+            publish_report(merged, table)
         spark.catalog.refreshTable(table)
 
     return write
 
 
+def open_result(rows: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
+    """The result table for such rows: new, or with what an earlier process left in its folder."""
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema.fields)
+    return open_table(rows.sparkSession, table, columns, partition_by)
+
+
+def progress_folder(spark: SparkSession, table: str) -> str:
+    """Where a stream into ``table`` keeps its progress and state: beside the table, so both last equally long."""
+    return f"{table_folder(spark, table)}_progress"
+
+
 def run_to_completion(
     updates: DataFrame,
     table: str,
@@ -93,9 +96,17 @@ def run_to_completion(
     partition_by: str | None = None,
 ) -> StreamingQuery:
     """Process everything available now, upserting each batch, then stop."""
+    open_result(updates, table, partition_by)
+    return process_available(updates, upsert_into(table, keys, partition_by), table, checkpoint)
+
+
+def process_available(
+    updates: DataFrame, sink: Callable[[DataFrame, int], None], table: str, checkpoint: str
+) -> StreamingQuery:
+    """Hand everything available now to ``sink``, which writes ``table``, batch by batch, then stop."""
     query = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(upsert_into(table, keys, partition_by))
+        .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
