@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from planrollup.config import REPORT_AS_OF, REPORT_YEAR
 from planrollup.operators import (
+    active,
     anomalies,
+    baskets,
     changes,
     clusters,
     coverage,
@@ -28,7 +30,9 @@ from planrollup.operators import (
     kpis,
     quality,
     rankings,
+    shifts,
     sketches,
+    suggestions,
     trends,
     versions,
 )
@@ -418,6 +422,16 @@ def unmatched_plan_skus(spark: SparkSession, tables: str, year: int = REPORT_YEA
     return quality.unmatched_plan_skus(sales_plan(spark, tables), catalog(spark, tables), year)
 
 
+def catalog_code_suggestions(spark: SparkSession, tables: str) -> DataFrame:
+    """The nearest catalogue codes for article codes that match no catalogue row."""
+    return suggestions.catalog_code_suggestions(sales_plan(spark, tables), plan_edits(spark, tables), catalog(spark, tables))
+
+
+def fields_edited_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Which plan fields planners tend to correct together for an article."""
+    return baskets.fields_edited_together(plan_edits(spark, tables))
+
+
 def edit_audit_by_editor(spark: SparkSession, tables: str) -> DataFrame:
     """Manual edits per planner and month: count, cleared cells, orphans, distinct fields."""
     return quality.edit_audit_by_editor(plan_edits(spark, tables), sales_plan(spark, tables))
@@ -589,6 +603,13 @@ def approx_revenue_quantiles(spark: SparkSession, tables: str, year: int = REPOR
     return sketches.approx_revenue_quantiles(sales_plan(spark, tables), year)
 
 
+def active_articles_by_range(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """How many different articles sold between any two days of the year, from stored daily summaries."""
+    target = f"plan_activity.days_{_tag(tables)}"
+    publish_report(active.daily_activity(sales_plan(spark, tables), year), target)
+    return active.active_articles_by_range(spark, spark.table(target), dt.date(year, 1, 1), dt.date(year, 12, 31))
+
+
 def heavy_hitter_skus(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
     """Articles holding more than one percent of the year's plan lines."""
     return sketches.heavy_hitter_skus(sales_plan(spark, tables), year)
@@ -708,6 +729,11 @@ def sku_demand_clusters(spark: SparkSession, tables: str, year: int = REPORT_YEA
     return clusters.sku_demand_clusters(sales_plan(spark, tables), latest, year)
 
 
+def demand_level_shifts(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """When each article's daily sales moved to a lasting new level, and by how much."""
+    return shifts.demand_level_shifts(sales_plan(spark, tables), year)
+
+
 def anomaly_days(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
     """Article-days whose plan or actual totals stray far from the article's usual day."""
     return anomalies.anomaly_days(sales_plan(spark, tables), year)
