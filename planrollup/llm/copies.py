@@ -157,16 +157,15 @@ def fold_copies(digests: DataFrame, key: str = "doc_id") -> DataFrame:
     salted = (
         rows.groupBy("digest", (F.monotonically_increasing_id() % SALTS).alias("_salt"))
         .agg(best.alias("_best"), F.max("n_chars").alias("n_chars"), F.count(F.lit(1)).alias("group_size"))
-        .select("digest", "_salt", F.col("_best.id").alias("keep_id"), F.col("_best.row").alias("keep_row"), "n_chars", "group_size")
+        .select("digest", "_salt", F.col("_best.id").cast("string").alias("keep_id"), F.col("_best.row").alias("keep_row"), "n_chars", "group_size")
         .withColumn("_shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
         .drop("_salt")
     )
-    kind = digests.schema[key].dataType.simpleString()
 
     def fold(shard: pd.DataFrame) -> pd.DataFrame:
         index, found = CuckooIndex(), []
         for digest, keep, row, chars, size in zip(
-            shard["digest"], shard["keep_id"].array, shard["keep_row"], shard["n_chars"], shard["group_size"]
+            shard["digest"], shard["keep_id"], shard["keep_row"], shard["n_chars"], shard["group_size"]
         ):
             entry = index.add(digest)
             keep = None if pd.isna(keep) else int(keep)
@@ -178,10 +177,11 @@ def fold_copies(digests: DataFrame, key: str = "doc_id") -> DataFrame:
             group[3] += size
             if rank > group[4]:
                 group[1], group[2], group[4] = keep, row, rank
-        out = pd.DataFrame([g[:4] for g in found], columns=["digest", "keep_id", "keep_row", "group_size"])
-        return out.astype({"keep_id": "Int64"})
+        rows = [(digest, None if keep is None else str(keep), row, size) for digest, keep, row, size, _ in found]
+        return pd.DataFrame(rows, columns=["digest", "keep_id", "keep_row", "group_size"])
 
-    return salted.groupBy("_shard").applyInPandas(fold, f"digest binary, keep_id {kind}, keep_row long, group_size long")
+    folded = salted.groupBy("_shard").applyInPandas(fold, "digest binary, keep_id string, keep_row long, group_size long")
+    return folded.withColumn("keep_id", F.col("keep_id").cast(digests.schema[key].dataType))
 
 
 def live_digests(changes: DataFrame) -> DataFrame:

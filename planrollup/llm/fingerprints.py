@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from planrollup.llm.components import least_reachable
+from planrollup.llm.ids import carried, restored
 from planrollup.llm.storage import kept
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -68,12 +69,8 @@ def fingerprints(documents: DataFrame, key: str = "doc_id", text: str = "text",
         for batch in batches:
             yield pd.DataFrame({"doc": batch["doc"], "fingerprint": [fingerprint(t, words) for t in batch["text"]]})
 
-    kind = documents.schema[key].dataType.simpleString()
-    return (
-        documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-        .mapInPandas(mark, f"doc {kind}, fingerprint long")
-        .withColumnRenamed("doc", key)
-    )
+    texts = documents.select(carried(key), F.col(text).alias("text"))
+    return restored(texts.mapInPandas(mark, "doc string, fingerprint long"), documents, key)
 
 
 @lru_cache(maxsize=1)

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planrollup.llm.ids import carried, restored
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
@@ -160,9 +162,5 @@ def with_language(documents: DataFrame, network: ByteNetwork, key: str = "doc_id
                 found = pd.DataFrame(shared.value.predict(list(part["text"])), columns=["lang_pred", "score"])
                 yield found.assign(doc=part["doc"].array)[["doc", "lang_pred", "score"]]
 
-    kind = documents.schema[key].dataType.simpleString()
-    return (
-        documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-        .mapInPandas(predict, f"doc {kind}, lang_pred string, score double")
-        .withColumnRenamed("doc", key)
-    )
+    texts = documents.select(carried(key), F.col(text).alias("text"))
+    return restored(texts.mapInPandas(predict, "doc string, lang_pred string, score double"), documents, key)

@@ -24,13 +24,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from ahocorasick import Automaton
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ITEMS_PER_BLOCK = 20_000
-#: Bytes of a seed; shorter items say too little to prove a leak and are never matched.
+#: Bytes of a seed; shorter items are found only as they are, as whole words.
 SEED = 13
 #: One edit is allowed for so many bytes of an item.
 BYTES_PER_EDIT = 16
@@ -114,6 +115,15 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: list[str], seed: int = 11):
         items = [(i, plain(t)) for i, t in zip(ids, texts) if t and i is not None]
+        self.short: dict[bytes, list[int]] = {}
+        for i, text in items:
+            if 0 < len(text) < SEED:
+                self.short.setdefault(text, []).append(i)
+        self.short_search = Automaton() if self.short else None
+        for text in self.short:
+            self.short_search.add_word(f" {text.decode('latin-1')} ", text)
+        if self.short:
+            self.short_search.make_automaton()
         items = sorted((x for x in items if len(x[1]) >= SEED), key=lambda x: (len(x[1]), x))
         self.ids, self.items = [i for i, _ in items], [t for _, t in items]
         random = np.random.default_rng(seed)
@@ -131,7 +141,8 @@ class ItemIndex:
             members[-1].append(number)
         self._index_seeds(np.repeat(np.arange(len(members)), [len(m) for m in members]))
         longest = self.classes[-1][0] if self.classes else 0
-        self.moves = random.integers(0, 2, (WALKS, 2 * longest, 256), dtype=np.int64)
+        #: The highest bit of (byte + 1) times these tells whether a walk moves on at a step.
+        self.moves = random.integers(1, 1 << 63, (WALKS, 2 * longest), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self.steps = [random.integers(0, 2 * least, (WALKS, TABLES, SAMPLED_STEPS)) for least, _, _ in self.classes]
         self.mix = random.integers(1, 1 << 62, (WALKS, TABLES, SAMPLED_STEPS), dtype=np.uint64) | np.uint64(1)
         self.tables = []
@@ -169,10 +180,10 @@ class ItemIndex:
             for (table, sample), step in np.ndenumerate(steps[walk]):
                 samples.setdefault(int(step), []).append((table, sample))
             for step in range(max(samples) + 1):
-                byte = data[np.minimum(place, at_last)]
+                byte = data[np.minimum(place, at_last)].astype(np.uint64)
                 for table, sample in samples.get(step, ()):
-                    out[walk, table] += (byte.astype(np.uint64) + np.uint64(1)) * self.mix[walk, table, sample]
-                place += self.moves[walk, step][byte]
+                    out[walk, table] += (byte + np.uint64(1)) * self.mix[walk, table, sample]
+                place += ((byte + np.uint64(1)) * self.moves[walk, step] >> np.uint64(63)).astype(np.int64)
             out[walk] += np.arange(1, TABLES + 1, dtype=np.uint64)[:, None] << np.uint64(50 + walk)
         return out.reshape(-1, len(starts)).T
 
@@ -226,9 +237,12 @@ class ItemIndex:
     def leaks(self, texts: list[str | None]) -> list[list[tuple[int, int, int, int]]]:
         """For each text its items with place and edits: of every item the closest occurrence, then the first."""
         out: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
+        bodies = [plain(t or "") for t in texts]
+        if self.short:
+            for found, text, body in zip(out, texts, bodies):
+                found.extend(self.short_leaks(text, body))
         if not self.items:
             return out
-        bodies = [plain(t or "") for t in texts]
         gap = b" " * SEED
         first = 0
         while first < len(bodies):
@@ -248,6 +262,15 @@ class ItemIndex:
             first = last
         return out
 
+    def short_leaks(self, text: str | None, body: bytes) -> Iterator[tuple[int, int, int, int]]:
+        """Items shorter than a seed that stand in the text as whole words, each where it occurs first."""
+        seen: dict[bytes, int] = {}
+        for end, item in self.short_search.iter(f" {body.decode('latin-1')} "):
+            seen.setdefault(item, end - len(item) - 1)
+        for item, start in seen.items():
+            for number in self.short[item]:
+                yield number, *original_span(text, start, len(item)), 0
+
     def verify(self, item: int, text: bytes, window: int, known: tuple | None) -> tuple[int, int, int] | None:
         """``(edits, start, size)`` of the item near a window if within the limit and better than the known one."""
         pattern = self.items[item]
@@ -281,8 +304,8 @@ def leak_search(shared: Broadcast):
 def leaks_of(documents: DataFrame, items: DataFrame, text: str = "text") -> Column:
     """Array column of the ``items`` (``item_id``, ``text``) that each document's text holds.
 
-    Null and empty texts hold none; null items, items without id and items
-    under SEED bytes match nothing.  Repeated items are each reported.
+    Null and empty texts hold none; null and empty items and items without id
+    match nothing.  Repeated items are each reported.
     """
     context = documents.sparkSession.sparkContext
     blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))

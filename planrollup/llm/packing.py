@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planrollup.llm.encoding import vocabulary_path, word_encoder
+from planrollup.llm.ids import carried, restored
 from planrollup.llm.storage import kept
 
 PIECES_PER_SHARD = 16_384
@@ -64,12 +65,8 @@ def token_pieces(
                         rows.append((doc, piece, at // 4, len(cut) // 4, cut))
                 yield pd.DataFrame(rows, columns=["doc", "piece", "start", "length", "ids"])
 
-    kind = documents.schema[key].dataType.simpleString()
-    return (
-        documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-        .mapInPandas(encode, f"doc {kind}, piece int, start long, length long, ids binary")
-        .withColumnRenamed("doc", key)
-    )
+    texts = documents.select(carried(key), F.col(text).alias("text"))
+    return restored(texts.mapInPandas(encode, "doc string, piece int, start long, length long, ids binary"), documents, key)
 
 
 def _fullest(room: int, sizes: np.ndarray, counts: np.ndarray) -> list[int]:
@@ -151,7 +148,7 @@ def pack_lengths(lengths: np.ndarray, context: int) -> tuple[np.ndarray, np.ndar
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, context: int = 2048) -> DataFrame:
+def pack_pieces(pieces: DataFrame, context: int = 2048, key: str = "doc_id") -> DataFrame:
     """The pieces with ``sequence_id`` and ``offset``: their place in sequences of at most ``context`` tokens.
 
     Needs an integer column ``length`` between 1 and the context; every other
@@ -159,14 +156,16 @@ def pack_pieces(pieces: DataFrame, context: int = 2048) -> DataFrame:
     """
     rows = kept(pieces)
     shards = max(1, -(-rows.count() // PIECES_PER_SHARD))
-    out = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema]
+    whole = rows.withColumn(key, F.col(key).cast("string"))  # pandas would round large ids beside a null one
+    out = [f"`{f.name}` {f.dataType.simpleString()}" for f in whole.schema]
 
     def pack(key: tuple[int], shard: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = pack_lengths(shard["length"].to_numpy(dtype=np.int64), context)
         return shard.drop(columns="_shard").assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
 
-    return (
-        rows.withColumn("_shard", F.monotonically_increasing_id() % shards)
+    packed = (
+        whole.withColumn("_shard", F.monotonically_increasing_id() % shards)
         .groupBy("_shard")
         .applyInPandas(pack, ", ".join([*out, "sequence_id long", "offset long"]))
     )
+    return packed.withColumn(key, F.col(key).cast(rows.schema[key].dataType))

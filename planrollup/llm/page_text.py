@@ -8,8 +8,8 @@ A page without such marks is compared with the page of the same host whose URL
 path is nearest: both are aligned line by line by their longest common
 subsequence, and the lines they share, the site's template, are deleted.  Pages
 are sorted by host and path over all partitions, so each is compared with its
-neighbour in that order (at the edge of a partition, with the one on its other
-side), and a host with very many pages is spread over many tasks.
+neighbours in that order, also across the edges of partitions, and a host with
+very many pages is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,13 +19,16 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
 from os.path import commonprefix
+from typing import NamedTuple
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from planrollup.llm.storage import measured
+from planrollup.llm.ids import carried, restored
+from planrollup.llm.storage import kept, measured
 from planrollup.llm.url_rules import host_and_path
 
 TAG = re.compile(
@@ -53,9 +56,9 @@ FURNITURE_WORD = (
     r"newsletter|subscribe|complementary|contentinfo)"
 )
 FURNITURE_NAME = re.compile(rf"(?:^|[\s_-]){FURNITURE_WORD}(?=$|[\s_-])", re.I)
-#: A whole name that says furniture and nothing else, such as ``share`` or ``related-posts``, but not ``related-work``.
+#: A whole name that says furniture and nothing else, such as ``user-comments`` or ``related-posts``, but not ``related-work``.
 WHOLE_NAME = re.compile(
-    rf"{FURNITURE_WORD}(?:[_-]+(?:{FURNITURE_WORD}|area|articles|bar|block|box|buttons?|container|form|icons|items|links|list|"
+    rf"(?:(?:user|reader|visitor|guest|page|site|post|article|top|bottom|left|right)[_-]+)*{FURNITURE_WORD}(?:[_-]+(?:{FURNITURE_WORD}|area|articles|bar|block|box|buttons?|container|form|icons|items|links|list|"
     r"posts|section|signup|slot|stories|thread|unit|widget|wrapper))*",
     re.I,
 )
@@ -107,7 +110,7 @@ def blocks(html: str) -> list[tuple[bool, str]]:
         if skipped:
             if name == skipped and name not in VOID:
                 depth += -1 if ending else 0 if name in SELF_ENDING else 1
-            if depth == 0 or (not ending and skipped in SELF_ENDING and name == skipped):
+            if depth == 0 or (not ending and (skipped in SELF_ENDING and name == skipped or skipped == "p" and name in BLOCKS)):
                 skipped = ""
                 if ending:
                     continue
@@ -124,7 +127,9 @@ def blocks(html: str) -> list[tuple[bool, str]]:
         in_text = bool(inside["article"] or inside["main"])
         if name in FURNITURE or (name == "header" and not in_text):
             skipped, depth = name, 1
-        elif attributes and name not in ("html", "body", "article", "main") and is_furniture(name, attributes, in_text):
+        elif attributes and name not in ("html", "body", "main") and is_furniture(name, attributes, in_text or name == "article"):
+            if name in inside:
+                inside[name] -= 1
             close()
             skipped, depth = name, 1
     close()
@@ -160,6 +165,16 @@ def shared_lines(ours: list[int], theirs: list[int]) -> list[int]:
     return out[::-1]
 
 
+class Page(NamedTuple):
+    """A parsed page: hashed lines, and whether its markup settles which of them are text."""
+
+    mark: int
+    host: str
+    path: str
+    settled: bool
+    lines: list[int]
+
+
 def template_lines(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``(mark, shared)``: for pages that markup does not settle, the lines they share with their nearest page."""
     host, path = host_and_path(F.col(url))
@@ -171,36 +186,49 @@ def template_lines(pages: DataFrame, url: str = "url", html: str = "html") -> Da
             lines = [[xxh64_intdigest(x) - (1 << 63) for x in text] for _, text in rows]
             yield batch[["mark", "host", "path"]].assign(settled=[s for s, _ in rows], lines=lines)
 
+    def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The first and the last page of a partition, which its neighbours compare theirs with."""
+        first = last = None
+        for batch in batches:
+            if len(batch):
+                first, last = batch.iloc[:1] if first is None else first, batch.iloc[-1:]
+        if first is not None:
+            yield pd.concat([first, last]).assign(part=TaskContext.get().partitionId())
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Pages come sorted; each waits for its follower."""
-        before = page = None
+        """Pages come sorted; each waits for its follower, and repeated pages count once."""
+        part = TaskContext.get().partitionId()
+        before = next((page for number, page in reversed(outer.value) if number < part), None)
+        beyond = next((page for number, page in outer.value if number > part), None)
+        page = None
         for batch in batches:
             out = []
             for after in batch.itertuples(index=False):
-                if page is not None:
+                if page is None:
+                    page = after
+                elif after.mark != page.mark:
                     out.append(against(page, before, after))
-                before, page = page, after
+                    before, page = page, after
             yield pd.DataFrame([x for x in out if x], columns=["mark", "shared"])
         if page is not None:
-            last = against(page, before, None)
+            last = against(page, before, beyond)
             yield pd.DataFrame([last] if last else [], columns=["mark", "shared"])
 
     def against(page: tuple, *around: tuple | None) -> tuple | None:
         near = [x for x in around if x is not None and x.host == page.host and x.mark != page.mark]
         if page.settled or not near:
             return None
-        nearest = max(near, key=lambda x: len(commonprefix([x.path, page.path])))
+        nearest = max(near, key=lambda x: len(commonprefix([x.path or "", page.path or ""])))
         shared = shared_lines(list(page.lines), list(nearest.lines))
         return (page.mark, shared) if shared else None
 
-    return (
-        pages.select(mark, host.alias("host"), path.alias("path"), F.col(html).alias("html"))
-        .mapInPandas(read, "mark long, host string, path string, settled boolean, lines array<long>")
-        .repartitionByRange("host", "path", "mark")
-        .sortWithinPartitions("host", "path", "mark")
-        .mapInPandas(compare, "mark long, shared array<int>")
-        .dropDuplicates(["mark"])
-    )
+    schema = "mark long, host string, path string, settled boolean, lines array<long>"
+    parsed = kept(pages.select(mark, host.alias("host"), path.alias("path"), F.col(html).alias("html")).mapInPandas(read, schema))
+    ordered = kept(parsed.repartitionByRange("host", "path", "mark").sortWithinPartitions("host", "path", "mark"))
+    # two pages of each partition, whatever its size
+    rows = ordered.mapInPandas(edges, f"{schema}, part int").toPandas().sort_values("part", kind="stable")
+    outer = pages.sparkSession.sparkContext.broadcast([(row.part, Page(*row[:5])) for row in rows.itertuples(index=False)])
+    return ordered.mapInPandas(compare, "mark long, shared array<int>")
 
 
 def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -210,7 +238,6 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: s
     each returned, and never count as each other's neighbour.
     """
     shared = measured(template_lines(pages, url, html), "template-lines")
-    kind = pages.schema[key].dataType.simpleString()
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -221,12 +248,6 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: s
                 texts.append("\n".join(x for i, x in enumerate(lines) if i not in dropped))
             yield batch[["doc", "url"]].assign(text=texts)
 
-    return (
-        pages.select(
-            F.col(key).alias("doc"), F.col(url).alias("url"), F.col(html).alias("html"), F.xxhash64(url, html).alias("mark")
-        )
-        .join(shared, "mark", "left")
-        .select("doc", "url", "html", "shared")
-        .mapInPandas(extract, f"doc {kind}, url string, text string")
-        .withColumnRenamed("doc", key)
-    )
+    marked = pages.select(carried(key), F.col(url).alias("url"), F.col(html).alias("html"), F.xxhash64(url, html).alias("mark"))
+    texts = marked.join(shared, "mark", "left").select("doc", "url", "html", "shared").mapInPandas(extract, "doc string, url string, text string")
+    return restored(texts, pages, key)

@@ -41,14 +41,12 @@ class Words:
     """Feature numbers of each word as written, remembered between documents."""
 
     def __init__(self):
-        self.known: dict[str, tuple[int, int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def _learn(self, written: str) -> None:
-        letters = LETTERS.search(written)
-        word = letters[0].lower() if letters else written
-        self.known[written] = tuple(
-            xxh32_intdigest(part) % (FEATURES - SHAPES) for part in (word, f"^{word[:STEM_LETTERS]}")
-        )
+        words = [word.lower() for word in LETTERS.findall(written)] or [written]
+        parts = chain.from_iterable((word, f"^{word[:STEM_LETTERS]}") for word in words)
+        self.known[written] = tuple(xxh32_intdigest(part) % (FEATURES - SHAPES) for part in parts)
 
     def features(self, text: str | None) -> np.ndarray:
         """Distinct feature numbers of a text; a null or empty text has only its (empty) shapes."""
