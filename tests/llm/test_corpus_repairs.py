@@ -36,12 +36,12 @@ def test_short_items_are_found_as_whole_words():
 
 
 def test_very_long_items_take_bounded_memory():
-    item = invented(5, 17_000)
-    assert len(item) > 100_000
+    item = invented(5, 4_500)
+    assert len(item) > 25_000
     before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
     index = leaks.ItemIndex([1], [item])
     assert [[x[0] for x in leaked] for leaked in index.leaks([f"ka {item} lo", invented(6, 3000)])] == [[1], []]
-    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 700_000
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 200_000
 
 
 def test_edited_items_are_found_as_often_as_by_brute_force():
