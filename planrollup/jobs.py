@@ -20,10 +20,12 @@ from planrollup.config import REPORT_AS_OF, REPORT_YEAR
 from planrollup.operators import (
     active,
     anomalies,
+    articles,
     baskets,
     changes,
     clusters,
     coverage,
+    drivers,
     forecast,
     graph,
     joins,
@@ -427,6 +429,18 @@ def catalog_code_suggestions(spark: SparkSession, tables: str) -> DataFrame:
     return suggestions.catalog_code_suggestions(sales_plan(spark, tables), plan_edits(spark, tables), catalog(spark, tables))
 
 
+def article_master(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per article of plan and catalogue, all its spellings merged."""
+    return articles.article_master(sales_plan(spark, tables), catalog_full(spark, tables))
+
+
+def clean_article_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the clean daily table that analyses start from, replacing the previous one, and return it."""
+    target = f"plan_clean.article_days_{_tag(tables)}"
+    publish_report(articles.clean_article_days(sales_plan(spark, tables), plan_edits(spark, tables)), target)
+    return spark.table(target)
+
+
 def fields_edited_together(spark: SparkSession, tables: str) -> DataFrame:
     """Which plan fields planners tend to correct together for an article."""
     return baskets.fields_edited_together(plan_edits(spark, tables))
@@ -654,6 +668,22 @@ def weekly_monthly_reconciliation(
     return rebuild.weekly_monthly_reconciliation(sales_plan(spark, tables), year)
 
 
+def buyout_rate_accuracy(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The planned buyout rate next to the one reached in roubles, per article and month."""
+    return drivers.buyout_rate_accuracy(sales_plan(spark, tables), year)
+
+
+def margin_gap_drivers(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Why forecast margin misses the plan: revenue, margin rate or advertising."""
+    return drivers.margin_gap_drivers(sales_plan(spark, tables), year)
+
+
+def ad_spend_response(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """How much revenue rises with each further rouble of advertising, per category."""
+    latest = quality.catalog_latest_category(catalog_full(spark, tables))
+    return drivers.ad_spend_response(sales_plan(spark, tables), latest, year)
+
+
 # Streams -------------------------------------------------------------------------------------------
 
 
@@ -711,16 +741,26 @@ def stream_edit_sessions(spark: SparkSession, tables: str) -> DataFrame:
 # Forecasts, clusters and anomalies ---------------------------------------------------
 
 
+def _forecast_spans(year: int) -> dict[str, dt.date]:
+    """Learn from January to October, forecast November and December."""
+    return {
+        "train_from": dt.date(year, 1, 1),
+        "train_to": dt.date(year, 10, 31),
+        "horizon_from": dt.date(year, 11, 1),
+        "horizon_to": dt.date(year, 12, 31),
+    }
+
+
 def units_forecast(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
     """Daily units per article for November and December, learnt from January to October."""
-    return forecast.units_forecast(
-        sales_plan(spark, tables),
-        year,
-        train_from=dt.date(year, 1, 1),
-        train_to=dt.date(year, 10, 31),
-        horizon_from=dt.date(year, 11, 1),
-        horizon_to=dt.date(year, 12, 31),
-    )
+    return forecast.units_forecast(sales_plan(spark, tables), year, **_forecast_spans(year))
+
+
+def forecast_accuracy_by_category(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Error and bias of the units forecast per catalogue category and month."""
+    series = forecast.stored_series(sales_plan(spark, tables), year)
+    latest = quality.catalog_latest_category(catalog_full(spark, tables))
+    return forecast.accuracy_by_category(forecast.forecast_series(series, **_forecast_spans(year)), latest)
 
 
 def sku_demand_clusters(spark: SparkSession, tables: str, year: int = REPORT_YEAR) -> DataFrame:

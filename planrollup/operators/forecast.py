@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planrollup.functions.dates import plan_date_or_null
+from planrollup.operators.joins import broadcast_if_small
+from planrollup.session import checkpoint_root
 
 #: Number of most recent training days with rows whose median sets an article's level.
 LEVEL_DAYS = 56
@@ -118,15 +120,60 @@ def units_forecast(
     Only days from ``train_from`` to ``train_to`` are learnt from; an article
     without training days is forecast 0.
     """
-    series = daily_units(plan, year)
+    series = stored_series(plan, year)
+    return forecast_series(series, train_from, train_to, horizon_from, horizon_to).drop("units")
+
+
+def stored_series(plan: DataFrame, year: int) -> DataFrame:
+    """The daily units, computed once and kept in the shared checkpoint folder, since a forecast reads them thrice."""
+    checkpoint_root(plan.sparkSession)
+    return daily_units(plan, year).checkpoint(eager=True)
+
+
+def forecast_series(
+    series: DataFrame, train_from: dt.date, train_to: dt.date, horizon_from: dt.date, horizon_to: dt.date
+) -> DataFrame:
+    """``(sku, date, predicted_units, units)`` of every day of the series inside the horizon."""
     train = series.where(_between(train_from, train_to))
     model = fit_season(train)
     levels = article_levels(train, model)
-    horizon = series.where(_between(horizon_from, horizon_to)).select("sku", "date")
+    horizon = series.where(_between(horizon_from, horizon_to))
     return _season(model, horizon.join(levels, "sku", "left")).select(
         "sku",
         "date",
         (F.coalesce(F.col("_level"), F.lit(0.0)) * F.col("_season")).alias("predicted_units"),
+        "units",
+    )
+
+
+def accuracy_by_category(forecast: DataFrame, latest_category: DataFrame) -> DataFrame:
+    """How far a forecast of ``forecast_series`` was off, per catalogue category and calendar month.
+
+    ``wape`` is the absolute error per unit sold and ``bias`` the signed one,
+    positive where too much was forecast; both are NULL where nothing was sold.
+    Articles without a catalogue row form the NULL category.
+    """
+    known = broadcast_if_small(latest_category.where(F.col("sku").isNotNull()).select("sku", "category"))
+    error = F.col("predicted_units") - F.col("units")
+    months = forecast.groupBy("sku", F.month("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("article_days"),
+        F.sum("units").alias("actual_units"),
+        F.sum("predicted_units").alias("predicted_units"),
+        F.sum(F.abs(error)).alias("absolute_error"),
+        F.sum(F.abs("units")).alias("_moved"),
+    )
+    sums = ["article_days", "actual_units", "predicted_units", "absolute_error", "_moved"]
+    groups = months.join(known, "sku", "left").groupBy("category", "month").agg(*[F.sum(c).alias(c) for c in sums])
+    moved = F.nullif(F.col("_moved"), F.lit(0.0))
+    return groups.select(
+        "category",
+        "month",
+        "article_days",
+        F.col("actual_units").cast("bigint").alias("actual_units"),
+        "predicted_units",
+        "absolute_error",
+        F.try_divide("absolute_error", moved).alias("wape"),
+        F.try_divide(F.col("predicted_units") - F.col("actual_units"), moved).alias("bias"),
     )
 
 
