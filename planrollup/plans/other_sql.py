@@ -335,14 +335,18 @@ WITH lines AS (SELECT sku, {plan_date_or_null('date_text')} AS dt, {', '.join(_A
 d AS (SELECT sku, dt, {', '.join(f'CAST(sum(COALESCE({m}, 0)) AS DOUBLE) AS {m}' for m in _ANOMALY_MEASURES)}
       FROM lines WHERE dt IS NOT NULL GROUP BY sku, dt),
 u AS (UNPIVOT d ON {', '.join(_ANOMALY_MEASURES)} INTO NAME measure VALUE value),
-m AS (SELECT sku, measure, median(value) AS med, count(*) AS n FROM u GROUP BY sku, measure),
-dev AS (SELECT u.*, m.med, m.n, abs(u.value - m.med) AS ad FROM u JOIN m USING (sku, measure)),
-s AS (SELECT sku, measure, median(ad) AS mad, avg(ad) AS mean_ad FROM dev GROUP BY sku, measure),
-z AS (SELECT dev.*, s.mad,
-             CASE WHEN s.mad > 0 THEN 0.6745 * (value - med) / s.mad
-                  WHEN s.mean_ad > 0 THEN (value - med) / (1.253314 * s.mean_ad)
-                  ELSE 0.0 END AS robust_z
-      FROM dev JOIN s USING (sku, measure))
-SELECT sku, dt AS date, measure, value, med AS typical_value, mad, robust_z,
-       CASE WHEN robust_z > 0 THEN 'high' ELSE 'low' END AS direction
-FROM z WHERE n >= 14 AND abs(robust_z) > 3.5"""
+r AS (SELECT *, cbrt(value) AS root FROM u),
+c AS (SELECT *, median(root) OVER (PARTITION BY sku, measure) AS usual, count(*) OVER (PARTITION BY sku, measure) AS days FROM r),
+o AS (SELECT *, median(abs(root - usual)) OVER w / 0.6745 AS mad, avg(abs(root - usual)) OVER w * 1.253314 AS mean_ad
+      FROM c WINDOW w AS (PARTITION BY sku, measure)),
+s AS (SELECT *, CASE WHEN mad > 0 THEN mad ELSE mean_ad END AS own FROM o),
+shared AS (SELECT measure, quantile_disc(own / abs(usual), 0.5) AS relative FROM s WHERE days >= 14 AND usual <> 0 GROUP BY measure),
+t AS (SELECT s.*, days >= 14 OR own >= coalesce(relative, 0) * abs(usual) AS by_own, coalesce(relative, 0) * abs(usual) AS common
+      FROM s LEFT JOIN shared USING (measure)),
+z AS (SELECT *, CASE WHEN by_own THEN own ELSE common END AS spread, coalesce((root - usual) / nullif(spread, 0), 0) AS score FROM t),
+g AS (SELECT measure, month(dt) AS m, isodow(dt) AS d, quantile_disc(score, 0.5) AS general FROM z GROUP BY ALL)
+SELECT sku, dt AS date, z.measure, value, (usual + general * spread) ^ 3 AS typical_value, days,
+       CASE WHEN by_own THEN 'own days' ELSE 'all articles' END AS judged_by, score - general AS robust_z,
+       CASE WHEN score > general THEN 'high' ELSE 'low' END AS direction
+FROM z JOIN g ON g.measure = z.measure AND g.m = month(dt) AND g.d = isodow(dt)
+WHERE abs(score - general) > 3.5"""
