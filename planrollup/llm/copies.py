@@ -1,15 +1,16 @@
 """Exact deduplication by an index of live text digests behind cuckoo filters.
 
 Two texts are copies when they are equal after their ASCII white space is
-deleted.  Each text is reduced to a SHA-256 digest; digests are dealt to shards
-of a bounded size, and every shard folds its copies through a cuckoo filter.
+deleted.  Each text is reduced to a SHA-256 digest, and copies are folded
+through a cuckoo filter twice: within each partition where they are read, and
+then in shards of a bounded number of digests.
 The filter answers most first sights from a few 16-bit fingerprints; a
 fingerprint that is present is verified against the full digest stored in the
 same bucket.  Keys can be deleted again, and a filter that overflows is rebuilt
 at twice the size from the stored digests.
 
-A digest that very many rows share is first reduced to one row per salt, so no
-task receives a whole group of copies.
+Since partitions fold first, a digest that very many rows share reaches its
+shard as a few rows per partition, and no task receives a whole group of copies.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from planrollup.llm.storage import kept
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 DIGESTS_PER_SHARD = 200_000
-SALTS = 32
 SLOTS = 4
 MAX_MOVES = 200
 
@@ -144,6 +144,37 @@ def text_digests(documents: DataFrame, key: str = "doc_id", text: str = "text",
     )
 
 
+def _folded(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Rows ``(digest, keep_id, keep_row, n_chars, group_size)`` with copies folded through a cuckoo index.
+
+    At ``most`` digests the index hands on what it holds and begins anew.
+    """
+    index, sizes, best = CuckooIndex(), [], []
+    schema = None
+
+    def groups() -> pa.RecordBatch:
+        ids = [-number if known else None for _, known, number, _ in best]
+        columns = [list(index.keys.values()), ids, [-row for *_, row in best], [chars for chars, *_ in best], sizes]
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    for batch in batches:
+        schema = batch.schema
+        for digest, keep, row, chars, size in zip(*(column.to_pylist() for column in batch.columns)):
+            rank = (chars, keep is not None, -(keep or 0), -row)
+            entry = index.add(digest)
+            if entry == len(best):
+                best.append(rank)
+                sizes.append(size)
+            else:
+                best[entry] = max(best[entry], rank)
+                sizes[entry] += size
+        if most and len(best) >= most:
+            yield groups()
+            index, sizes, best = CuckooIndex(), [], []
+    if best:
+        yield groups()
+
+
 def fold_copies(digests: DataFrame, key: str = "doc_id") -> DataFrame:
     """``(digest, keep_id, keep_row, group_size)``, one row per distinct digest.
 
@@ -152,36 +183,10 @@ def fold_copies(digests: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     rows = kept(digests)
     shards = max(1, -(-rows.count() // DIGESTS_PER_SHARD))
-    rank = F.struct("n_chars", F.col(key).isNotNull(), -F.col(key), -F.col("row"))
-    best = F.max_by(F.struct(F.col(key).alias("id"), "row"), rank)
-    salted = (
-        rows.groupBy("digest", (F.monotonically_increasing_id() % SALTS).alias("_salt"))
-        .agg(best.alias("_best"), F.max("n_chars").alias("n_chars"), F.count(F.lit(1)).alias("group_size"))
-        .select("digest", "_salt", F.col("_best.id").cast("string").alias("keep_id"), F.col("_best.row").alias("keep_row"), "n_chars", "group_size")
-        .withColumn("_shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
-        .drop("_salt")
-    )
-
-    def fold(shard: pd.DataFrame) -> pd.DataFrame:
-        index, found = CuckooIndex(), []
-        for digest, keep, row, chars, size in zip(
-            shard["digest"], shard["keep_id"], shard["keep_row"], shard["n_chars"], shard["group_size"]
-        ):
-            entry = index.add(digest)
-            keep = None if pd.isna(keep) else int(keep)
-            rank = (chars, keep is not None, -(keep or 0), -row)
-            if entry == len(found):
-                found.append([digest, keep, row, size, rank])
-                continue
-            group = found[entry]
-            group[3] += size
-            if rank > group[4]:
-                group[1], group[2], group[4] = keep, row, rank
-        rows = [(digest, None if keep is None else str(keep), row, size) for digest, keep, row, size, _ in found]
-        return pd.DataFrame(rows, columns=["digest", "keep_id", "keep_row", "group_size"])
-
-    folded = salted.groupBy("_shard").applyInPandas(fold, "digest binary, keep_id string, keep_row long, group_size long")
-    return folded.withColumn("keep_id", F.col("keep_id").cast(digests.schema[key].dataType))
+    columns = f"digest binary, keep_id {digests.schema[key].dataType.simpleString()}, keep_row long, n_chars long, group_size long"
+    single = rows.select("digest", F.col(key).alias("keep_id"), F.col("row").alias("keep_row"), "n_chars", F.lit(1).cast("long").alias("group_size"))
+    local = single.mapInArrow(lambda batches: _folded(batches, DIGESTS_PER_SHARD), columns)
+    return local.repartition(shards, "digest").mapInArrow(_folded, columns).drop("n_chars")
 
 
 def live_digests(changes: DataFrame) -> DataFrame:

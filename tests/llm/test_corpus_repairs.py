@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import resource
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from planrollup.llm import copies, fingerprints, language, leaks, packing, page_text, quality
@@ -109,3 +111,24 @@ def test_live_digests_match_a_plain_set(spark):
     table = spark.createDataFrame(pd.DataFrame(changes, columns=["digest", "at", "added"]), "digest binary, at long, added boolean")
     found = copies.live_digests(table.repartition(4)).collect()
     assert len(found) == len(live) and {bytes(r.digest) for r in found} == live
+
+
+def test_copies_fold_alike_when_the_index_begins_anew():
+    """An index that hands on what it holds after three digests, folded again, gives what a plain dictionary gives."""
+    draw = random.Random(5)
+    digests = [hashlib.sha256(bytes([i])).digest() for i in range(9)]
+    rows = [(draw.choice(digests), draw.choice([None, 2**53 + 1, 7, 8]), row, draw.randrange(3), 1) for row in range(200)]
+    names = ["digest", "keep_id", "keep_row", "n_chars", "group_size"]
+    types = [pa.binary(), *[pa.int64()] * 4]
+    batches = [
+        pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i : i + 20]), types)], names=names) for i in range(0, 200, 20)
+    ]
+    once = list(copies._folded(iter(batches), 3))
+    assert len(once) > 1
+    found = {row["digest"]: row for batch in copies._folded(iter(once)) for row in batch.to_pylist()}
+    expected = {}
+    for digest in digests:
+        group = [r for r in rows if r[0] == digest]
+        first = min(group, key=lambda r: (-r[3], r[1] is None, r[1] or 0, r[2]))
+        expected[digest] = dict(zip(names, (*first[:4], len(group))))
+    assert found == expected
