@@ -18,17 +18,22 @@ from planrollup.functions.dates import utc_date
 from planrollup.functions.ratios import as_double
 from planrollup.operators import kpis
 from planrollup.operators.aggregates import aggregate
-from planrollup.plans.weekly import WEEK_KEYS, revenue_run_rate, weekly_aggs, weekly_inputs, weekly_measures
+from planrollup.plans.weekly import WEEK_KEYS, revenue_run_rate, weekly_aggs, weekly_measures, whole_weekly_inputs
 from planrollup.schema import WEEKLY_SUMMARY_COLUMNS
 from planrollup.session import checkpoint_root
 
 
 def _states(totals: DataFrame, keys: list[str], running: dict[str, Column], last: dt.date) -> DataFrame:
-    """For each row of ``totals`` the state after its import day ``known``, and until which day it holds."""
+    """Each group's state after each of its import days ``known``, and until which day it holds.
+
+    Rows of one group and day all get the day's state; only the last of them
+    lasts until the day itself or longer, and stays.
+    """
     order = Window.partitionBy(*keys).orderBy("known")
     until = F.coalesce(F.date_sub(F.lead("known").over(order), 1), F.lit(last)).alias("until")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return totals.select(*keys, "known", until, *[c.over(so_far).alias(name) for name, c in running.items()])
+    so_far = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    states = totals.select(*keys, "known", until, *[c.over(so_far).alias(name) for name, c in running.items()])
+    return states.where(F.col("until") >= F.col("known"))
 
 
 def weekly_history_backfill(
@@ -41,17 +46,17 @@ def weekly_history_backfill(
     first = first or dt.date(year, 1, 1)
     last = last or dt.date(year, 12, 31)
     known = F.greatest(utc_date("loaded_at"), F.lit(first)).alias("known")
-    lines = weekly_inputs(plan.where(utc_date("loaded_at") <= F.lit(last)), year, known)
+    lines = whole_weekly_inputs(plan.where(utc_date("loaded_at") <= F.lit(last)), year, known)
     aggs = weekly_aggs()
     checkpoint_root(plan.sparkSession)
     fine = aggregate(lines, ["sku", "week", "month", "known"], aggs).checkpoint(eager=True)
 
     merge = {"sum": F.sum, "min": F.min}
     running = {a.name: merge[a.merge](a.name) for a in aggs}
-    weeks = _states(fine.groupBy(*WEEK_KEYS, "known").agg(*[a.merged() for a in aggs]), WEEK_KEYS, running, last)
+    weeks = _states(fine, WEEK_KEYS, running, last)
     plans = ["margin_plan", "revenue_plan"]
     months = _states(
-        fine.groupBy("sku", "month", "known").agg(*[F.sum(c).alias(c) for c in plans]),
+        fine,
         ["sku", "month"],
         {f"{c}_month": F.sum(c) for c in plans},
         last,

@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from planrollup.functions.numbers import comma_reading, digit_reading, unreadable_text
+from planrollup.operators.prepare import read_together
 
 CASES = [
     # text, comma reading, digit reading
@@ -64,3 +65,13 @@ def test_unreadable_text_flags_exactly_the_failing_cells(spark):
     assert flags == [False, False, False, True, True, True, False, False]
     assert df.where(~unreadable_text("t")).select(comma_reading("t"), digit_reading("t")).count() == 5
     assert df.select(F.col("t")).count() == len(texts)
+
+
+def test_cells_read_together_equal_cells_read_by_column(spark):
+    texts = spark.createDataFrame([(t, "7") for t, _, _ in CASES], "stock string, ads_plan string")
+    for place, reading in ((1, comma_reading), (2, digit_reading)):
+        read = read_together(texts, reading, ["ads_plan", "stock"])
+        assert [tuple(r) for r in read.collect()] == [(c[place], Decimal(7)) for c in CASES]
+    broken = spark.createDataFrame([("1.2.3",)], "stock string")
+    with pytest.raises(SparkRuntimeException, match="unreadable number in stock: '1.2.3'"):
+        read_together(broken, digit_reading, ["stock"]).collect()

@@ -101,6 +101,14 @@ def test_weekly_history_reads_the_plan_once(spark, scratch_dir):
     assert history.count() == 365
 
 
+def test_weekly_history_takes_its_states_from_the_first_aggregation(spark):
+    plan = _plan(spark, [{"sku": "a", "date_text": "31.03.2025", "loaded_at": T}, {"sku": "a", "date_text": "01.04.2025", "loaded_at": T}])
+    history = weekly_history_backfill(plan, year=2025)
+    assert "HashAggregate" not in history._jdf.queryExecution().executedPlan().toString()
+    # one week in two months, imported on one day, is one row per reporting date
+    assert history.where("as_of = '2025-03-01'").count() == 1
+
+
 CASES = {
     "edit_value_changes": (jobs.edit_value_changes, change_sql.EDIT_VALUE_CHANGES_SQL),
     "report_restatement": (jobs.report_restatement, change_sql.REPORT_RESTATEMENT_SQL),
