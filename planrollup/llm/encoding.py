@@ -1,38 +1,54 @@
 """Token ids of whole texts, encoded one distinct word at a time.
 
 The public word-level BPE vocabularies never merge across white space, so a
-text's ids are the ids of its white-space-separated words in order.  Each
-Python worker keeps the ids of the words it has met; only new words reach the
-tokenizer, and a text costs one dictionary lookup per word.
+text's ids are the ids of its white-space-separated words in order.  Arrow
+splits the texts and numbers their distinct words, so Python handles a word
+once for many texts.  Each Python worker keeps the ids of the words it has met;
+only new words reach the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
-import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Word-level BPE vocabulary used when a caller names none.
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words remembered per worker, about 200 bytes each; beyond it the memory is emptied and refilled.
 WORDS_KEPT = 1_000_000
-#: ASCII separators that Python's split() takes for white space but Unicode does not.
-CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
-WHITE_SPACE = re.compile("[^\\S\x1c-\x1f]+")
 #: Punctuation that always starts a piece of its own after a letter or digit (an apostrophe may not).
 CLOSING = ".,;:!?%&$#*|)]}\""
+#: The dotted capital I and its lower case, the only one of two characters.
+DOTTED_CAPITAL, DOTTED_SMALL = "\u0130", "i\u0307"
 #: Ends the last token of every piece in the vocabulary.
 PIECE_END = "</w>"
 #: New words that reach the tokenizer as one text.
 WORDS_PER_LINE = 128
-#: Characters of texts whose words are split and learnt together.
-CHARACTERS_AT_ONCE = 1_000_000
-#: Its lower case depends on its place in the word for Python, never for the tokenizer.
-FINAL_SIGMA = "\u03a3"
+#: Characters of texts whose words are split and looked up together.
+CHARACTERS_AT_ONCE = 2_000_000
+
+
+def _ends_piece(character: str) -> bool:
+    """Whether punctuation after it starts a new piece: not after a mark, and some letters become letter and mark."""
+    return unicodedata.normalize("NFC", character.lower())[-1:].isalnum()
+
+
+def _offsets(values: pa.Array) -> np.ndarray:
+    """Where each value begins in the data of a large string or binary array, and where the last one ends."""
+    return np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+
+
+def _cut(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The same data, cut at other offsets."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets)), values.buffers()[2]]
+    return pa.Array.from_buffers(values.type, len(offsets) - 1, buffers)
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -50,7 +66,6 @@ class WordEncoder:
         self.ends_piece = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_piece[[i for token, i in vocabulary.items() if token.endswith(PIECE_END)]] = True
         self.known: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
 
     def _ids_each(self, parts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
@@ -78,47 +93,58 @@ class WordEncoder:
                 single.extend(line)
         yield from zip(single, self._ids_each(single))
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember new words, from the ids of their lower-case stem and closing punctuation."""
-        parts = {}
-        for word in words:
-            stem = word.rstrip(CLOSING)
-            if not stem or not stem.lower()[-1].isalnum():
-                stem = word
-            parts[word] = (stem if FINAL_SIGMA in stem else stem.lower(), word[len(stem) :])
-        new = {part for pair in parts.values() for part in pair}.difference(self.stems)
-        self.stems.update(self._ids_of(list(new)))
-        for word, (stem, closing) in parts.items():
-            self.known[word] = self.stems[stem] + self.stems[closing]
+    def _looked_up(self, parts: pa.Array) -> pa.Array:
+        """The ids of each part; new ones are learnt first."""
+        numbered = parts.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, distinct))
+        missing = [part for part, ids in zip(distinct, found) if ids is None]
+        if missing:
+            if len(self.known) + len(missing) > WORDS_KEPT:
+                self.known.clear()
+                missing = distinct
+            self.known.update(self._ids_of(missing))
+            found = list(map(self.known.__getitem__, distinct))
+        return pa.array(found, pa.large_binary()).take(numbered.indices)
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, from those of its stem and of its closing punctuation.
+
+        Stems of letters alone are looked up in lower case; elsewhere a mark
+        may combine with a small letter and not with its capital.
+        """
+        stems = pc.ascii_rtrim(words, characters=CLOSING)
+        last = pc.utf8_slice_codeunits(stems, -1).dictionary_encode()
+        parted = pa.array([_ends_piece(c) for c in last.dictionary.to_pylist()], pa.bool_()).take(last.indices)
+        cuts = np.repeat(_offsets(words), 2)[:-1]
+        cuts[1::2] += pc.binary_length(pc.if_else(parted, stems, words)).to_numpy()
+        parts = _cut(words, cuts)
+        small = pc.utf8_lower(pc.replace_substring(parts, DOTTED_CAPITAL, DOTTED_SMALL))
+        ids = self._looked_up(pc.if_else(pc.utf8_is_alpha(parts), small, parts))
+        return _cut(ids, _offsets(ids)[::2])
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; a null or blank text has none."""
         return next(self.encode_all([text]))
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text; texts of up to CHARACTERS_AT_ONCE together have their new words learnt at once."""
-        waiting: list[list[str]] = []
+        """The ids of each text; texts of up to CHARACTERS_AT_ONCE together have their words looked up at once."""
+        waiting: list[str] = []
         size = 0
         for text in texts:
             text = text or ""
             if waiting and size + len(text) > CHARACTERS_AT_ONCE:
                 yield from self._joined(waiting)
                 waiting, size = [], 0
-            waiting.append(WHITE_SPACE.split(text) if CONTROL_SEPARATORS.search(text) else text.split())
+            waiting.append(text)
             size += len(text)
         yield from self._joined(waiting)
 
-    def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
-        words = set().union(*texts)
-        missing = words.difference(self.known)
-        if len(self.known) + len(missing) > WORDS_KEPT:
-            self.known.clear()
-            self.stems.clear()
-            missing = words
-        if missing:
-            self._learn(missing)
-        for text in texts:
-            yield b"".join(map(self.known.__getitem__, text))
+    def _joined(self, texts: list[str]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        ids = self._word_ids(words.dictionary).take(words.indices)
+        return _cut(ids, _offsets(ids)[split.offsets.to_numpy()]).to_pylist()
 
 
 @lru_cache(maxsize=1)

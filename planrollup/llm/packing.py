@@ -19,6 +19,7 @@ most a few sequences part-filled, so the waste does not grow with the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -56,9 +57,10 @@ def token_pieces(
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(path)
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                rows, part = [], batch.iloc[first : first + 256]
-                for doc, ids in zip(part["doc"], encoder.encode_all(part["text"])):
+            encoded = zip(batch["doc"], encoder.encode_all(batch["text"]))
+            while part := list(islice(encoded, 256)):
+                rows = []
+                for doc, ids in part:
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), step)):
                         cut = ids[at : at + step]

@@ -80,6 +80,20 @@ def test_words_are_encoded_as_the_tokenizer_does():
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_marks_and_separators_are_encoded_as_the_tokenizer_does():
+    """Letters that turn into letter and mark, marks that only join small letters, and rare white space."""
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    texts = ["\u0958. A\u0958, \u05d0\u05bc.", "H\u0331a h\u0331a.", "x\x1cy\x85z w\u3000v.", "", " \n "]
+    for text, ids in zip(texts, WordEncoder(vocabulary_path()).encode_all(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_a_word_is_remembered_once_for_all_its_forms():
+    encoder = WordEncoder(vocabulary_path())
+    assert len(set(encoder.encode_all(["Word, été", "WORD, Été", "word, ÉTÉ"]))) == 1
+    assert set(encoder.known) == {"word", "été", ",", ""}
+
+
 def test_numbers_alone_have_no_language():
     network = language.ByteNetwork(["en"], [np.zeros((2, 256, 3))], np.zeros((3, 1)), np.zeros(1))
     assert [found for found, _ in network.predict(["½ ② Ⅷ 7", "", None, "½ a"])] == ["und", "und", "und", "en"]
